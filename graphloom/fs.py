@@ -126,15 +126,7 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file (a sidecar) through the Hadoop client."""
-    fs, p = _jvm_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        buf = jvm.java.io.ByteArrayOutputStream()
-        jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, buf, 65536, False)
-        return bytes(buf.toByteArray()).decode("utf-8")
-    finally:
-        stream.close()
+    return read_bytes(spark, path).decode("utf-8")
 
 
 def concat_files(spark: SparkSession, parts: list[str], target: str) -> None:
@@ -159,3 +151,22 @@ def concat_files(spark: SparkSession, parts: list[str], target: str) -> None:
     finally:
         out.close()
     record_made(spark, target)
+
+
+def open_for_write(spark: SparkSession, path: str):
+    """A new Hadoop output stream at ``path`` (fails if it exists)."""
+    fs, p = _jvm_path(spark, path)
+    return fs.create(p, False)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Contents of a small file (a header or sidecar)."""
+    fs, p = _jvm_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        buf = jvm.java.io.ByteArrayOutputStream()
+        jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, buf, 65536, False)
+        return bytes(buf.toByteArray())
+    finally:
+        stream.close()

@@ -11,12 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphloom.functions.columns import col, cypher_type, spark_type_name
 from graphloom.model import CsrGraph, PropertyGraph
-from graphloom.operators.csr import to_csr
+from graphloom.operators.csr import dense_ids, edge_entries, graph_metadata, to_csr
+from graphloom.operators.decode import check_invariants, expand_csr, from_csr, verify_offsets
+from graphloom.operators.quality import edge_checks, hub_skew, node_checks, valid_edges
 from graphloom.session import new_run_dir
-from graphloom.sinks.csr_writer import write_csr
+from graphloom.sinks.csr_writer import SIDECAR, existing_tables, write_csr
 from graphloom.sources.csr_store import StoredCsr, read_csr
-from graphloom.sources.tables import folder_tables, load_graph, read_table, table_kind
+from graphloom.sources.schema_catalog import (
+    declarations,
+    endpoint_map,
+    relationship_catalog,
+    resolve_edge_types,
+)
+from graphloom.sources.tables import (
+    discover,
+    folder_tables,
+    load_graph,
+    read_table,
+    table_inventory,
+    table_kind,
+)
 
 SOCIAL_SCHEMA = "graphs/social/schema.cypher"
 SOCIAL_PREFIX = "social"
@@ -82,3 +98,192 @@ def stored_social(spark: SparkSession, folder: str) -> StoredCsr:
     """Convert the social graph and open the stored result."""
     out_dir, _, _ = convert(spark, social_graph(spark, folder), True, SOCIAL_PREFIX)
     return read_csr(spark, out_dir, SOCIAL_PREFIX)
+
+
+def stored_table_counts(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
+    """One row per ``<prefix>_*`` Parquet table present in ``folder``, with
+    the row count read from the stored files."""
+    names = sorted(n[: -len(".parquet")] for n in existing_tables(spark, folder, prefix))
+    return counts_frame(spark, [(n, spark.read.parquet(f"{folder}/{n}.parquet").count()) for n in names])
+
+
+def rerun_social_conversion(spark: SparkSession, folder: str, out_dir: str, overwrite: bool) -> DataFrame:
+    """Rerun the directed social conversion into ``out_dir``, which may hold
+    the tables of an interrupted or older run.  Without ``overwrite`` it
+    fails before writing; with it the folder ends up exactly as a clean run
+    leaves it.  Returns the ``social_`` tables present afterwards."""
+    convert(spark, social_graph(spark, folder), True, SOCIAL_PREFIX, out_dir=out_dir, overwrite=overwrite)
+    return stored_table_counts(spark, out_dir, SOCIAL_PREFIX)
+
+
+def csr_to_follows_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the stored social CSR back, check the node offsets, and rebuild
+    the follows edges with original account ids and their properties."""
+    store = stored_social(spark, folder)
+    report = verify_offsets(spark, store).where(F.col("status") != "holds").collect()
+    if report:
+        raise ValueError(f"node offsets do not hold: {[r.asDict() for r in report]}")
+    return from_csr(spark, store)["follows"]
+
+
+def read_csr_indptr(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored row pointers of every edge type with physical positions."""
+    store = stored_social(spark, folder)
+    frames = [store.indptr[e].select(F.lit(e).alias("edge_type"), "pos", "ptr")
+              for e in sorted(store.indptr)]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def expand_csr_follows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored follows pointers and entries back to dense (source, target)."""
+    store = stored_social(spark, folder)
+    dense = expand_csr(
+        spark, store.indptr["follows"], store.indices["follows"].select("pos", "target"),
+        store.mapping_counts["account"], store.indices_counts["follows"],
+    )
+    return dense.select("csr_source", "pos", "target")
+
+
+def decode_lives_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored lives_in entries with original account and city ids."""
+    return from_csr(spark, stored_social(spark, folder))["lives_in"]
+
+
+def verify_stored_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Node-offset check of every stored node table of the social CSR."""
+    return verify_offsets(spark, stored_social(spark, folder))
+
+
+def check_csr_invariants(spark: SparkSession, folder: str) -> DataFrame:
+    """Structural invariants of the stored social CSR."""
+    return check_invariants(spark, stored_social(spark, folder))
+
+
+def cypher_sidecar(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored ``schema.cypher`` as (line_no, statement)."""
+    out_dir, _, _ = convert(spark, social_graph(spark, folder), True, SOCIAL_PREFIX)
+    text = spark.read.text(f"{out_dir}/{SIDECAR}", wholetext=True)
+    lines = text.select(F.posexplode(F.split(F.col("value"), "\n")).alias("i", "statement"))
+    return lines.where(F.col("statement") != "").select(
+        (F.col("i") + 1).cast("long").alias("line_no"), "statement"
+    )
+
+
+def round_trip_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert, decode, and compare decoded edges with the valid input rows
+    per edge type as multisets over all columns."""
+    graph = social_graph(spark, folder)
+    out_dir, csr, _ = convert(spark, graph, True, SOCIAL_PREFIX)
+    decoded = from_csr(spark, read_csr(spark, out_dir, SOCIAL_PREFIX))
+    rows = []
+    for etype in sorted(graph.edges):
+        f, t = graph.endpoints[etype]
+        edges = graph.edges[etype]
+        valid = valid_edges(edges, graph.nodes[f], graph.nodes[t])
+        counts = multiset_difference(valid, decoded[etype].select(*edges.columns))
+        input_rows = edges.count()
+        rows.append(
+            counts.select(F.lit(etype).alias("edge_type"), F.lit(input_rows).cast("long").alias("input_rows"),
+                          "valid_rows", "decoded_rows", "missing", "extra")
+        )
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def multiset_difference(expected: DataFrame, got: DataFrame) -> DataFrame:
+    """One row: valid_rows, decoded_rows, missing and extra of two frames
+    with the same columns, compared as multisets (null equal to null, NaN
+    equal to NaN, as Spark's grouping treats them).  A single aggregation
+    over the tagged union; identical rows collapse map-side first."""
+    cols = [col(c) for c in expected.columns]
+    tagged = expected.select(*cols, F.lit(1).alias("__gl_a"), F.lit(0).alias("__gl_b")).unionByName(
+        got.select(*cols, F.lit(0).alias("__gl_a"), F.lit(1).alias("__gl_b"))
+    )
+    per_row = tagged.groupBy(*cols).agg(F.sum("__gl_a").alias("a"), F.sum("__gl_b").alias("b"))
+    return per_row.agg(
+        F.sum("a").cast("long").alias("valid_rows"),
+        F.sum("b").cast("long").alias("decoded_rows"),
+        F.sum(F.greatest(F.col("a") - F.col("b"), F.lit(0))).cast("long").alias("missing"),
+        F.sum(F.greatest(F.col("b") - F.col("a"), F.lit(0))).cast("long").alias("extra"),
+    )
+
+
+def graph_metadata_social(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of the directed social CSR, computed by the build itself."""
+    return graph_metadata(to_csr(social_graph(spark, folder), directed=True))
+
+
+def table_counts_social(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the node, pointer and column tables of the directed
+    social build: node counts, N(source) + 1 and the entry totals."""
+    csr = to_csr(social_graph(spark, folder), directed=True)
+    rows = [(f"{SOCIAL_PREFIX}_{csr.node_tables[t]}", enc.count) for t, enc in sorted(csr.nodes.items())]
+    for e, enc in sorted(csr.edges.items()):
+        rows.append((f"{SOCIAL_PREFIX}_indptr_{e}", csr.nodes[enc.from_type].count + 1))
+        rows.append((f"{SOCIAL_PREFIX}_indices_{e}", enc.count))
+    return counts_frame(spark, rows)
+
+
+def load_graph_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Node and edge tables found in ``folder`` with type, key and rows."""
+    return table_inventory(graph_tables(spark, folder))
+
+
+def relationship_catalog_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared relationship types of every file of the schema catalogue."""
+    return relationship_catalog(spark, read_table(spark, folder, "schema_files"))
+
+
+def edge_type_resolution(spark: SparkSession, folder: str, schema_path: str = SOCIAL_SCHEMA) -> DataFrame:
+    """From and to node types of each edge table, and how they were found."""
+    tables = graph_tables(spark, folder)
+    nodes, edges = discover(tables)
+    declared = endpoint_map(declarations(schema_file(spark, folder, schema_path)))
+    rows = resolve_edge_types(sorted(edges), sorted(nodes), declared)
+    return spark.createDataFrame(rows, "edge_type string, from_type string, to_type string, resolved_by string")
+
+
+def cypher_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared graph-database type of each node column and edge property."""
+    rows = []
+    for name, df in sorted(graph_tables(spark, folder).items()):
+        fields = df.schema.fields
+        if table_kind(name) == "edge":
+            fields = [f for f in fields if f.name not in ("source", "target")]
+        for i, f in enumerate(fields, start=1):
+            rows.append((name, i, f.name, spark_type_name(f.dataType), cypher_type(f.dataType)))
+    return spark.createDataFrame(
+        rows, "table string, position long, column string, spark_type string, cypher_type string"
+    )
+
+
+def validate_graph_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Data-quality counts of every node and edge table of the graph."""
+    graph = social_graph(spark, folder)
+    frames = [node_checks(graph.node_tables[t], df) for t, df in sorted(graph.nodes.items())]
+    for e, df in sorted(graph.edges.items()):
+        f, t = graph.endpoints[e]
+        frames.append(edge_checks(graph.edge_tables[e], df, graph.nodes[f], graph.nodes[t]))
+    out = frames[0]
+    for fr in frames[1:]:
+        out = out.unionByName(fr)
+    return out
+
+
+def hub_skew_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest out- and in-degrees and the busiest target's share per edge type."""
+    graph = social_graph(spark, folder)
+    encodings = {t: dense_ids(df) for t, df in graph.nodes.items()}
+    frames = []
+    for e in sorted(graph.edges):
+        entries, _ = edge_entries(graph, e, encodings)
+        frames.append(hub_skew(e, entries, encodings[graph.endpoints[e][1]].mapping))
+    out = frames[0]
+    for fr in frames[1:]:
+        out = out.unionByName(fr)
+    return out
