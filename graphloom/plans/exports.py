@@ -98,7 +98,7 @@ def write_binary(spark: SparkSession, folder: str) -> DataFrame:
 def write_binary_attributed(spark: SparkSession, folder: str) -> DataFrame:
     """Binary graph file with node attributes (age, club, handle) and edge
     attributes (channel, weight) of the valid follows by dense id; returns
-    (offset, word) for every word written."""
+    the file's layout: (section, offset, bytes)."""
     ids, nodes, _ = _dense_follows(spark, folder)
     node_rows = ids.nodes.select(F.col("pos").alias("id"), "age", "club", "handle")
     edges = follows(spark, folder)
@@ -108,7 +108,7 @@ def write_binary_attributed(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "binary") + "/follows_attributed.snap.bin"
     info = ex.write_binary(node_rows, edge_rows, path, directed=True,
                            node_attributes=["age", "club", "handle"], edge_attributes=["channel", "weight"])
-    return ex.binary_words(spark, info["parts"])
+    return ex.binary_layout(spark, info["parts"])
 
 
 def write_bulk_load(spark: SparkSession, folder: str) -> DataFrame:

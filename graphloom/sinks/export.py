@@ -299,6 +299,21 @@ def write_binary(
     return {"path": path, "parts": parts_root, "header": header, "bytes": fs.file_size(spark, path)}
 
 
+def binary_layout(spark: SparkSession, parts_root: str) -> DataFrame:
+    """(section, offset, bytes) of every section of a written binary graph
+    file, from the sizes of its encoded parts."""
+    names = sorted(n for n in fs.list_names(spark, parts_root) if n.endswith(".bin") or n.endswith(".parquet"))
+    rows, start = [], 0
+    for n in names:
+        if n.endswith(".bin"):
+            size = len(fs.read_bytes(spark, f"{parts_root}/{n}"))
+        else:
+            size = spark.read.parquet(f"{parts_root}/{n}").agg(F.sum(F.length("data"))).collect()[0][0] or 0
+        rows.append((n.split(".")[0][3:] or "header", start, int(size)))
+        start += int(size)
+    return spark.createDataFrame(rows, "section string, offset long, bytes long")
+
+
 def binary_words(spark: SparkSession, parts_root: str) -> DataFrame:
     """(offset, word) for every u32 word of a written binary graph file,
     decoded in parallel from its encoded parts; offsets come from a small
