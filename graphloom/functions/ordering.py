@@ -249,3 +249,45 @@ def owner_of_positions(
         "__gl_row.*",
     )
     return out
+
+
+def prefix_max_before(
+    spark: SparkSession,
+    values: DataFrame,
+    key: str,
+    value: str,
+    n: int,
+    name: str = "before",
+) -> DataFrame:
+    """Exclusive running maximum over positions: (``key``, ``name``) for key
+    in ``0..n-1`` with the largest ``value`` at keys below it (null if none).
+
+    ``values`` has one row per key.  Two levels like :func:`prefix_sum`:
+    per-bucket maxima go to the driver (one row per bucket), their running
+    maximum comes back as a broadcast carry, and a window partitioned by
+    bucket finishes inside each bucket.
+    """
+    width = bucket_width(n, spark)
+    n_buckets = max(1, (n + width - 1) // width)
+    v = values.select(F.col(key).alias("__gl_k"), F.col(value).alias("__gl_v")).withColumn(
+        "__gl_bucket", F.floor(F.col("__gl_k") / width).cast("long")
+    )
+    tops = {int(r[0]): r[1] for r in v.groupBy("__gl_bucket").agg(F.max("__gl_v")).collect()}
+    carry, running = [], None
+    for b in range(n_buckets):
+        carry.append((b, running))
+        t = tops.get(b)
+        if t is not None and (running is None or t > running):
+            running = t
+    vtype = values.schema[value].dataType.simpleString()
+    table = _small_table(spark, carry, f"__gl_bucket long, __gl_carry {vtype}")
+    parts = max(1, min(n_buckets, shuffle_partitions(spark)))
+    w = (
+        Window.partitionBy("__gl_bucket")
+        .orderBy("__gl_k")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    run = v.repartitionByRange(parts, "__gl_bucket").withColumn("__gl_run", F.max("__gl_v").over(w))
+    return run.join(F.broadcast(table), "__gl_bucket").select(
+        F.col("__gl_k").alias(key), F.greatest("__gl_carry", "__gl_run").alias(name)
+    )
