@@ -25,6 +25,7 @@ from graphloom.operators.csr import (
     out_degrees,
     symmetrize,
 )
+from graphloom.operators.joins import lookup_join
 from graphloom.operators.quality import parallel_pairs, quarantine, valid_edges
 from graphloom.session import new_run_dir
 from graphloom.sources.tables import read_table
@@ -244,15 +245,31 @@ def follows_growth_diff(spark: SparkSession, folder: str, cutoff: str = "2025-07
     )
 
 
-def approx_distinct_followers(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct followers per followed account.
-    Sketches merge map-side, so a hub costs one sketch, not its rows."""
+def approx_distinct_followers(spark: SparkSession, folder: str, rsd: float = 0.01,
+                              exact_below: int = 2000) -> DataFrame:
+    """Estimated distinct followers per followed account.
+
+    Accounts with at most ``exact_below`` follow rows are counted exactly
+    from distinct (target, follower) pairs, where a sketch's register
+    collisions would cost a whole follower; heavier accounts use one
+    HyperLogLog++ sketch each, merged map-side, whose relative error at that
+    size is a fraction of a percent.  Row counts per account decide the
+    path, so a hub never has its pairs de-duplicated in one task."""
     enc, entries, _ = valid_follows(spark, folder)
-    est = entries.groupBy("csr_target").agg(
+    rows = entries.groupBy("csr_target").agg(F.count(F.lit(1)).alias("__gl_rows"))
+    heavy = rows.where(F.col("__gl_rows") > exact_below).select("csr_target").withColumn("__gl_heavy", F.lit(True))
+    n_heavy = heavy.count()
+    tagged = lookup_join(entries.select("csr_target", "csr_source"), "csr_target", heavy, n_heavy, how="left")
+    light = (
+        tagged.where(F.col("__gl_heavy").isNull()).select("csr_target", "csr_source").distinct()
+        .groupBy("csr_target").agg(F.count(F.lit(1)).cast("double").alias("followers_estimate"))
+    )
+    sketched = tagged.where(F.col("__gl_heavy")).groupBy("csr_target").agg(
         F.approx_count_distinct("csr_source", rsd).cast("double").alias("followers_estimate")
     )
+    est = light.unionByName(sketched)
     ids = enc.mapping.select(F.col("csr_index").alias("csr_target"), F.col("original_node_id").alias("id"))
-    return est.join(ids, "csr_target").select("id", "followers_estimate")
+    return lookup_join(est, "csr_target", ids, enc.count).select("id", "followers_estimate")
 
 
 def approx_out_degree_quantiles(spark: SparkSession, folder: str,
