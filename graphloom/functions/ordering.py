@@ -30,6 +30,11 @@ from pyspark.sql import functions as F
 from graphloom.session import checkpoint_root, shuffle_partitions
 
 _LOW_BITS = (1 << 33) - 1
+
+
+def bucket_of(column: str, width: int) -> Column:
+    """Integer bucket number ``column div width`` (exact for any long)."""
+    return F.expr(f"`{column}` div {int(width)}")
 MAX_SMALL_TABLE_ROWS = 200_000
 
 
@@ -144,7 +149,7 @@ def prefix_sum(
         (F.col(key).cast("long") + 1).alias("pos"),
         F.col(value).cast("long").alias("__gl_w"),
         F.lit(0).alias("__gl_kind"),
-    ).withColumn("__gl_bucket", F.floor(F.col("pos") / width).cast("long"))
+    ).withColumn("__gl_bucket", bucket_of("pos", width))
     totals = (
         contrib.groupBy("__gl_bucket").agg(F.sum("__gl_w").alias("__gl_t")).collect()
     )
@@ -162,7 +167,7 @@ def prefix_sum(
             F.lit(0).cast("long").alias("__gl_w"),
             F.lit(1).alias("__gl_kind"),
         )
-        .withColumn("__gl_bucket", F.floor(F.col("pos") / width).cast("long"))
+        .withColumn("__gl_bucket", bucket_of("pos", width))
     )
     both = slots.unionByName(contrib)
     parts = max(1, min(n_buckets, max(shuffle_partitions(spark), 1)))
@@ -207,7 +212,7 @@ def owner_of_positions(
         .groupBy(F.col("ptr").alias("__gl_key"))
         .agg(F.max("pos").alias("__gl_owner"))
         .where(F.col("__gl_key") < n_entries)
-        .withColumn("__gl_bucket", F.floor(F.col("__gl_key") / width).cast("long"))
+        .withColumn("__gl_bucket", bucket_of("__gl_key", width))
     )
     last_per_bucket = starts.groupBy("__gl_bucket").agg(
         F.max("__gl_owner").alias("__gl_m")
@@ -224,7 +229,7 @@ def owner_of_positions(
         F.lit(None).cast("long").alias("__gl_owner"),
         F.lit(1).alias("__gl_kind"),
         F.struct(*[F.col(c) for c in entry_cols]).alias("__gl_row"),
-    ).withColumn("__gl_bucket", F.floor(F.col("__gl_key") / width).cast("long"))
+    ).withColumn("__gl_bucket", bucket_of("__gl_key", width))
     strt = starts.select(
         "__gl_key",
         "__gl_owner",
@@ -270,7 +275,7 @@ def prefix_max_before(
     width = bucket_width(n, spark)
     n_buckets = max(1, (n + width - 1) // width)
     v = values.select(F.col(key).alias("__gl_k"), F.col(value).alias("__gl_v")).withColumn(
-        "__gl_bucket", F.floor(F.col("__gl_k") / width).cast("long")
+        "__gl_bucket", bucket_of("__gl_k", width)
     )
     tops = {int(r[0]): r[1] for r in v.groupBy("__gl_bucket").agg(F.max("__gl_v")).collect()}
     carry, running = [], None

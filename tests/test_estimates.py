@@ -69,7 +69,10 @@ def test_ordinal_and_prefix_sum_are_exact_and_not_single_partition(spark):
     got = [r.ptr for r in ptr.orderBy("pos").collect()]
     want = [sum(1 for i in range(500) if i % 37 < p) for p in range(41)]
     assert got == want and total == 500
-    assert "SinglePartition" not in _plan(ranked) and "SinglePartition" not in _plan(ptr)
+    wide = spark.range(0, 200_000).select((F.col("id") % 100_000).alias("node"), F.lit(1).alias("c"))
+    wide_ptr, wide_total = prefix_sum(spark, wide, "node", "c", 100_000)
+    assert wide_total == 200_000
+    assert "SinglePartition" not in _plan(ranked) and "SinglePartition" not in _plan(wide_ptr)
 
 
 def test_expand_uses_no_nested_loop_join(spark):
