@@ -192,8 +192,11 @@ def build_indptr(
     spark: SparkSession, entries: DataFrame, n: int, by: str = "csr_source"
 ) -> tuple[DataFrame, int]:
     """Row pointers (pos, ptr) for pos in 0..n from entries grouped by
-    ``by``, and the number of entries."""
-    return prefix_sum(spark, out_degrees(entries, by), by, "deg", n, name="ptr")
+    ``by``, and the number of entries.  The degrees (one row per node with
+    entries) are pinned once, so the bucket totals and the running sum do
+    not both repeat the scan and the joins behind ``entries``."""
+    degrees = out_degrees(entries, by).checkpoint(eager=True)
+    return prefix_sum(spark, degrees, by, "deg", n, name="ptr")
 
 
 def indices_order(encoded: DataFrame, properties: list[str]) -> list:

@@ -10,11 +10,12 @@ import duckdb
 
 GRAPH_TABLES = (
     "nodes_account", "nodes_city", "nodes_venue", "edges_follows", "edges_lives_in",
-    "edges_attended", "schema_files", "edge_list_lines",
+    "edges_attended", "schema_files", "edge_list_lines", "part", "lineitem",
 )
 
 
 def duck(folder: str, tables=GRAPH_TABLES) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the named tables of ``folder`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:
