@@ -38,19 +38,37 @@ def bucket_of(column: str, width: int) -> Column:
 MAX_SMALL_TABLE_ROWS = 200_000
 
 
-def input_partitions(df: DataFrame) -> int:
-    """Number of partitions the plan of ``df`` produces (JVM side only)."""
-    return int(df._jdf.rdd().getNumPartitions())
+MAX_RANGE_PARTITIONS = 100_000
+_UNKNOWN_SIZE = 1 << 62
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Bytes of the inputs under ``df``'s plan, from the optimizer's leaf
+    statistics (file sizes for file scans); leaves of unknown size count as
+    nothing.  Planning only: nothing is executed."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    it = leaves.iterator()
+    total = 0
+    while it.hasNext():
+        try:
+            size = int(str(it.next().stats().sizeInBytes()))
+        except Exception:
+            size = 0
+        if size < _UNKNOWN_SIZE:
+            total += size
+    return total
 
 
 def range_partitions(df: DataFrame, hint: int | None = None) -> int:
-    """Partition count for a range shuffle of ``df``: at least the shuffle
-    setting, and at least as many as the input has, so that partitions stay
-    near the input split size as the data grows."""
+    """Partition count for a range shuffle of ``df``: the shuffle setting,
+    or more when the inputs exceed one ``spark.sql.files.maxPartitionBytes``
+    split per partition, so partitions stay near split size as data grows."""
     spark = df.sparkSession
     if hint:
         return max(1, int(hint))
-    return max(1, shuffle_partitions(spark), input_partitions(df))
+    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("bB") or 134217728)
+    by_size = -(-input_bytes(df) // max(split, 1))
+    return int(min(MAX_RANGE_PARTITIONS, max(1, shuffle_partitions(spark), by_size)))
 
 
 def _small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
