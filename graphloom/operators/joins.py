@@ -23,13 +23,27 @@ from graphloom.session import broadcast_row_limit, shuffle_partitions
 
 
 def hot_keys(df: DataFrame, key: str, support: float | None = None) -> list:
-    """Keys of ``df`` that may hold more than ``support`` of its rows."""
+    """Keys of ``df`` holding more than ``support`` of its rows.
+
+    ``freqItems`` proposes a bounded superset in one pass; a second pass
+    counts just those candidates (one group each, plus one for all other
+    rows) and keeps the ones that really exceed the support."""
     spark = df.sparkSession
     if support is None:
         support = min(0.1, max(1e-4, 1.0 / (2 * max(1, shuffle_partitions(spark)))))
     row = df.select(col(key)).stat.freqItems([key], support).collect()[0]
-    items = row[0] or []
-    return [k for k in items if k is not None]
+    candidates = [k for k in (row[0] or []) if k is not None]
+    if not candidates:
+        return []
+    tagged = F.when(col(key).isin(candidates), col(key))
+    counts = df.groupBy(tagged.alias("k")).agg(F.count(F.lit(1)).alias("n")).collect()
+    total = sum(r["n"] for r in counts)
+    return [r["k"] for r in counts if r["k"] is not None and r["n"] > support * total]
+
+
+def is_broadcast(spark, rows: int) -> bool:
+    """Whether a key table of ``rows`` rows is broadcast by lookup_join."""
+    return rows <= broadcast_row_limit(spark)
 
 
 def lookup_join(
@@ -47,7 +61,7 @@ def lookup_join(
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
     spark = left.sparkSession
-    if right_rows <= broadcast_row_limit(spark):
+    if is_broadcast(spark, right_rows):
         return left.join(F.broadcast(right), key, how)
     hot = hot_keys(left, key)
     if not hot:
