@@ -47,10 +47,13 @@ def edge_properties_of(store: StoredCsr, etype: str) -> list[str]:
     return [c for c in store.indices[etype].columns if c not in ("pos", "target")]
 
 
-def from_csr(spark: SparkSession, store: StoredCsr) -> dict[str, DataFrame]:
-    """Decoded edges per edge type that the store can rebuild."""
+def from_csr(spark: SparkSession, store: StoredCsr, edge_types: list[str] | None = None) -> dict[str, DataFrame]:
+    """Decoded edges per edge type that the store can rebuild (all of them,
+    or those in ``edge_types``)."""
     out = {}
     for e, (f, t) in store.endpoints.items():
+        if edge_types is not None and e not in edge_types:
+            continue
         dense = expand_csr(
             spark, store.indptr[e], store.indices[e],
             store.mapping_counts[f], store.indices_counts[e],

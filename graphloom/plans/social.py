@@ -94,10 +94,12 @@ def follows_to_csr_undirected(spark: SparkSession, folder: str) -> DataFrame:
     return counts_frame(spark, counts)
 
 
-def stored_social(spark: SparkSession, folder: str) -> StoredCsr:
-    """Convert the social graph and open the stored result."""
+def stored_social(spark: SparkSession, folder: str, edge_types: list[str] | None = None,
+                  node_rows: bool = True) -> StoredCsr:
+    """Convert the social graph and open the stored result (optionally only
+    some edge types, and without the node tables)."""
     out_dir, _, _ = convert(spark, social_graph(spark, folder), True, SOCIAL_PREFIX)
-    return read_csr(spark, out_dir, SOCIAL_PREFIX)
+    return read_csr(spark, out_dir, SOCIAL_PREFIX, edge_types=edge_types, node_rows=node_rows)
 
 
 def stored_table_counts(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
@@ -119,16 +121,18 @@ def rerun_social_conversion(spark: SparkSession, folder: str, out_dir: str, over
 def csr_to_follows_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Read the stored social CSR back, check the node offsets, and rebuild
     the follows edges with original account ids and their properties."""
-    store = stored_social(spark, folder)
-    report = verify_offsets(spark, store).where(F.col("status") != "holds").collect()
+    out_dir, _, _ = convert(spark, social_graph(spark, folder), True, SOCIAL_PREFIX)
+    nodes = read_csr(spark, out_dir, SOCIAL_PREFIX, edge_types=[])
+    report = verify_offsets(spark, nodes).where(F.col("status") != "holds").collect()
     if report:
         raise ValueError(f"node offsets do not hold: {[r.asDict() for r in report]}")
-    return from_csr(spark, store)["follows"]
+    store = read_csr(spark, out_dir, SOCIAL_PREFIX, edge_types=["follows"], node_rows=False)
+    return from_csr(spark, store, ["follows"])["follows"]
 
 
 def read_csr_indptr(spark: SparkSession, folder: str) -> DataFrame:
     """Stored row pointers of every edge type with physical positions."""
-    store = stored_social(spark, folder)
+    store = stored_social(spark, folder, node_rows=False)
     frames = [store.indptr[e].select(F.lit(e).alias("edge_type"), "pos", "ptr")
               for e in sorted(store.indptr)]
     out = frames[0]
@@ -139,7 +143,7 @@ def read_csr_indptr(spark: SparkSession, folder: str) -> DataFrame:
 
 def expand_csr_follows(spark: SparkSession, folder: str) -> DataFrame:
     """Stored follows pointers and entries back to dense (source, target)."""
-    store = stored_social(spark, folder)
+    store = stored_social(spark, folder, edge_types=["follows"], node_rows=False)
     dense = expand_csr(
         spark, store.indptr["follows"], store.indices["follows"].select("pos", "target"),
         store.mapping_counts["account"], store.indices_counts["follows"],
@@ -149,12 +153,13 @@ def expand_csr_follows(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_lives_in(spark: SparkSession, folder: str) -> DataFrame:
     """Stored lives_in entries with original account and city ids."""
-    return from_csr(spark, stored_social(spark, folder))["lives_in"]
+    store = stored_social(spark, folder, edge_types=["lives_in"], node_rows=False)
+    return from_csr(spark, store, ["lives_in"])["lives_in"]
 
 
 def verify_stored_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Node-offset check of every stored node table of the social CSR."""
-    return verify_offsets(spark, stored_social(spark, folder))
+    return verify_offsets(spark, stored_social(spark, folder, edge_types=[]))
 
 
 def check_csr_invariants(spark: SparkSession, folder: str) -> DataFrame:

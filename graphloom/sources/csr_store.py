@@ -96,12 +96,18 @@ def read_csr(
     folder: str,
     prefix: str | None = None,
     endpoints: dict[str, tuple[str, str]] | None = None,
+    edge_types: list[str] | None = None,
+    node_rows: bool = True,
 ) -> StoredCsr:
     """Locate the tables of prefix ``prefix`` in ``folder`` and open them.
 
     Endpoint types come from ``endpoints`` or the folder's ``schema.cypher``.
     Edge types whose indices, row pointers, endpoint types or mappings are
     missing are skipped with a warning and listed in ``skipped``.
+    ``edge_types`` limits the edge tables opened; ``node_rows=False`` leaves
+    the node tables closed and opens only the mappings those edge types
+    need.  Opening a
+    table costs one small job (its part row counts).
     """
     folder = folder.rstrip("/")
     prefix = prefix or infer_prefix(spark, folder)
@@ -115,8 +121,24 @@ def read_csr(
             metadata = {k: row[0][k] for k in row[0].asDict()}
     store = StoredCsr(folder=folder, prefix=prefix, metadata=metadata)
     rest = {n[len(prefix) + 1:]: n for n in mine}
+    declared: dict[str, tuple[str, str]] = {}
+    sidecar = f"{folder}/{SIDECAR}"
+    if fs.exists(spark, sidecar):
+        declared = endpoint_map(declarations(read_schema_file(spark, sidecar)))
+    if endpoints:
+        declared.update({k.lower(): (v[0].lower(), v[1].lower()) for k, v in endpoints.items()})
+    wanted_nodes = None
+    if edge_types is not None:
+        wanted_nodes = {t for e in edge_types for t in declared.get(e.lower(), ())}
     for short, full in sorted(rest.items()):
         path = f"{folder}/{full}.parquet"
+        kind, _, name = short.partition("_")
+        if edge_types is not None and kind in ("indptr", "indices") and name not in edge_types:
+            continue
+        if wanted_nodes is not None and not node_rows and kind == "mapping" and name not in wanted_nodes:
+            continue
+        if short.startswith("nodes") and not node_rows:
+            continue
         if short.startswith("nodes"):
             t = short[len("nodes_"):] if short.startswith("nodes_") else short
             store.nodes[t], store.node_counts[t] = read_with_positions(spark, path)
@@ -130,12 +152,6 @@ def read_csr(
         elif short.startswith("indices_"):
             e = short[len("indices_"):]
             store.indices[e], store.indices_counts[e] = read_with_positions(spark, path)
-    declared: dict[str, tuple[str, str]] = {}
-    sidecar = f"{folder}/{SIDECAR}"
-    if fs.exists(spark, sidecar):
-        declared = endpoint_map(declarations(read_schema_file(spark, sidecar)))
-    if endpoints:
-        declared.update({k.lower(): (v[0].lower(), v[1].lower()) for k, v in endpoints.items()})
     for e in sorted(set(store.indices) | set(store.indptr)):
         reason = None
         ends = declared.get(e.lower())
