@@ -140,6 +140,16 @@ def concat_files(spark: SparkSession, parts: list[str], target: str) -> None:
     if fs.exists(t):
         raise FileExistsError(target)
     jparts = [jvm.org.apache.hadoop.fs.Path(x) for x in parts]
+    if str(fs.getScheme()) == "hdfs" and len(jparts) > 1 and all(made_here(spark, x) for x in parts):
+        # HDFS joins blocks of files in one namespace operation; the parts
+        # (written by this run) are consumed into the target.
+        fs.rename(jparts[0], t)
+        rest = jvm.java.lang.reflect.Array.newInstance(jvm.org.apache.hadoop.fs.Path, len(jparts) - 1)
+        for i, jp in enumerate(jparts[1:]):
+            rest[i] = jp
+        fs.concat(t, rest)
+        record_made(spark, target)
+        return
     out = fs.create(t, False)
     try:
         for jp in jparts:

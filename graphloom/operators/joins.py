@@ -52,18 +52,22 @@ def lookup_join(
     right: DataFrame,
     right_rows: int,
     how: str = "inner",
+    hot: list | None = None,
 ) -> DataFrame:
     """Join ``left`` to ``right`` on their common column ``key``.
 
     ``right`` must be unique on ``key`` (a node-key table) and have
     ``right_rows`` rows.  Only ``inner`` and ``left`` joins are supported.
+    ``hot`` passes the frequent keys of ``left`` when they are already
+    known (iterative jobs joining the same edge table every round).
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
     spark = left.sparkSession
     if is_broadcast(spark, right_rows):
         return left.join(F.broadcast(right), key, how)
-    hot = hot_keys(left, key)
+    if hot is None:
+        hot = hot_keys(left, key)
     if not hot:
         return left.join(right, key, how)
     is_hot = col(key).isin(hot)

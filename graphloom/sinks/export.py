@@ -106,6 +106,8 @@ def _write_with_header(spark: SparkSession, body: DataFrame, header: list[str],
     head = f"{staging}/_header.txt"
     fs.write_bytes(spark, head, ("".join(h + sep for h in header)).encode("utf-8"))
     parts = sorted(n for n, size in fs.list_files(spark, staging) if n.startswith("part-") and size > 0)
+    for p in parts:
+        fs.record_made(spark, f"{staging}/{p}")
     fs.concat_files(spark, [head] + [f"{staging}/{p}" for p in parts], path)
     fs.remove_made(spark, staging)
 
