@@ -11,6 +11,7 @@ import duckdb
 GRAPH_TABLES = (
     "nodes_account", "nodes_city", "nodes_venue", "edges_follows", "edges_lives_in",
     "edges_attended", "schema_files", "edge_list_lines", "part", "lineitem",
+    "customer", "orders", "supplier",
 )
 
 
