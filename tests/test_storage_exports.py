@@ -110,3 +110,34 @@ def test_edge_list_header(spark, out_dir):
     lines = open(path.replace("file:", "")).read().split("\n")
     assert lines[:2] == ["# tiny graph", "# Nodes: 3 Edges: 3"]
     assert sorted(lines[2:-1]) == ["1 2", "2 3", "3 3"] and lines[-1] == ""
+
+
+def test_overwrite_removes_stale_tables_written_here(spark, out_dir):
+    csr = to_csr(small_graph(spark), directed=True)
+    stale = f"{out_dir}/g_indptr_old.parquet"
+    spark.range(3).write.parquet(stale)
+    from graphloom import fs
+
+    fs.record_made(spark, stale)
+    write_csr(csr, out_dir, "g", overwrite=True)
+    assert not fs.exists(spark, stale)
+    assert sorted(n for n in fs.list_names(spark, out_dir) if n.startswith("g_")) == sorted(
+        f"{t}.parquet" for t in ["g_nodes", "g_mapping_nodes", "g_indptr_edges", "g_indices_edges", "g_metadata"])
+
+
+def test_merge_equals_rebuild_and_is_idempotent(spark, out_dir):
+    from graphloom.operators.incremental import merge_edges
+
+    g = small_graph(spark)
+    edges = g.edges["edges"]
+    early, late = edges.where("w < 120"), edges.where("w >= 120")
+    base = load_graph({"nodes": g.nodes["nodes"], "edges": early})
+    write_csr(to_csr(base, directed=True), out_dir, "g")
+    assert merge_edges(spark, out_dir, "g", "edges", late, "batch-1") is True
+    assert merge_edges(spark, out_dir, "g", "edges", late, "batch-1") is False
+    merged = read_csr(spark, out_dir, "g")
+    full = to_csr(g, directed=True)
+    assert [r.ptr for r in merged.indptr["edges"].orderBy("pos").collect()] == [
+        r.ptr for r in full.edges["edges"].indptr.orderBy("pos").collect()]
+    assert merged.metadata["n_edges"] == full.n_edges
+    assert {r.holds for r in check_invariants(spark, merged).collect()} == {True}
