@@ -6,7 +6,9 @@ strictly earlier (by arrival time), W = M - delay; r belongs to the day of
 its event time and is late when that day has ended by W.  The policy is
 applied exactly inside every micro-batch — arrival-time groups are ranked
 with a distributed ordinal and an exclusive running maximum — and carried
-across batches in a three-value state.  Per-day totals are kept in a small
+across batches in a three-value state.  Rows must arrive in arrival-time order
+(ties may span batches); an arrival time is then never older than one
+already seen.  Per-day totals are kept in a small
 versioned state table; a day's final count is emitted once, when its day
 has ended by the watermark.  Each batch commits its state under its batch
 id last, and a batch already committed is skipped, so restarts never count
