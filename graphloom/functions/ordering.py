@@ -107,16 +107,22 @@ def ordinal(
     pinned = laid_out.checkpoint(eager=True)
     tagged = pinned.withColumn("__gl_mid", F.monotonically_increasing_id())
     part_col = F.shiftright(F.col("__gl_mid"), 33)
-    aggs = [F.count(F.lit(1)).alias("__gl_n")]
-    if unique is not None:
-        u = F.col(f"`{unique}`")
-        aggs += [F.count(u).alias("__gl_nn"), F.count_distinct(u).alias("__gl_nd")]
-    rows = tagged.groupBy(part_col.alias("__gl_part")).agg(*aggs).collect()
-    if unique is not None:
-        bad = [r for r in rows if not (r["__gl_n"] == r["__gl_nn"] == r["__gl_nd"])]
-        if bad:
+    if unique is not None and _arrow_comparable(pinned.schema[unique].dataType):
+        rows = adjacent_key_stats(pinned, unique)
+        if any(r["nulls"] or r["repeats"] for r in rows):
             raise NotUniqueError(f"column {unique} has null or repeated values")
-    counts = sorted((int(r["__gl_part"]), int(r["__gl_n"])) for r in rows)
+        counts = sorted((int(r["part"]), int(r["n"])) for r in rows if r["n"])
+    else:
+        aggs = [F.count(F.lit(1)).alias("__gl_n")]
+        if unique is not None:
+            u = F.col(f"`{unique}`")
+            aggs += [F.count(u).alias("__gl_nn"), F.count_distinct(u).alias("__gl_nd")]
+        rows = tagged.groupBy(part_col.alias("__gl_part")).agg(*aggs).collect()
+        if unique is not None:
+            bad = [r for r in rows if not (r["__gl_n"] == r["__gl_nn"] == r["__gl_nd"])]
+            if bad:
+                raise NotUniqueError(f"column {unique} has null or repeated values")
+        counts = sorted((int(r["__gl_part"]), int(r["__gl_n"])) for r in rows)
     offsets, running = [], 0
     for part, n in counts:
         offsets.append((part, running))
@@ -135,6 +141,53 @@ def ordinal(
     return out.select(*cols), running
 
 
+def _arrow_comparable(dt) -> bool:
+    from pyspark.sql import types as T
+
+    return isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.StringType,
+                           T.DateType, T.TimestampType, T.TimestampNTZType, T.DecimalType,
+                           T.FloatType, T.DoubleType, T.BooleanType, T.BinaryType))
+
+
+def adjacent_key_stats(pinned: DataFrame, key: str) -> list:
+    """Per partition of a range-partitioned, sorted frame: rows, null keys
+    and keys equal to their predecessor.  Equal keys always share a
+    partition and sit side by side, so one narrow pass (Arrow compute on the
+    key column, no shuffle) finds every repeat; one row per partition comes
+    back."""
+
+    def stats(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        n = nulls = repeats = 0
+        last = None
+        for rb in batches:
+            col = rb.column(0)
+            size = len(col)
+            if size == 0:
+                continue
+            n += size
+            nulls += col.null_count
+            if size > 1:
+                eq = pc.equal(col.slice(1), col.slice(0, size - 1))
+                repeats += int(pc.sum(pc.cast(pc.fill_null(eq, False), pa.int64())).as_py() or 0)
+            first = col[0].as_py()
+            if last is not None and first is not None and first == last:
+                repeats += 1
+            last = col[size - 1].as_py()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([part], pa.int64()), pa.array([n], pa.int64()),
+             pa.array([nulls], pa.int64()), pa.array([repeats], pa.int64())],
+            names=["part", "n", "nulls", "repeats"],
+        )
+
+    out = pinned.select(F.col(f"`{key}`")).mapInArrow(stats, "part long, n long, nulls long, repeats long")
+    return out.collect()
+
+
 def bucket_width(n_positions: int, spark: SparkSession, per_bucket_floor: int = 1024) -> int:
     """Width of a position bucket: about four buckets per shuffle partition,
     never narrower than ``per_bucket_floor`` and never more than
