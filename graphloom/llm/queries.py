@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphloom.llm import credentials, language, mixing, packing, personal_data, toxicity
+from graphloom.llm import credentials, language, mixing, neighbours, packing, personal_data, shingle_join, top_k, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.report(_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their word shingles."""
+    return shingle_join.group_documents(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"))
+
+
+def highest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest integer inner products of every fiftieth embedding."""
+    return top_k.top_inner_products(_table(spark, folder, "embeddings"))
