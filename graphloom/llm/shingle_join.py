@@ -200,8 +200,9 @@ def is_linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def spanning_links(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
-    """Links that connect all linked sets of ``left``, or those between
-    ``left`` and ``right`` (numbered on from ``left``), without cycles."""
+    """Which sets belong together, by links inside ``left`` or between ``left``
+    and ``right`` (numbered on from ``left``): a pair of each set and the one
+    that stands for its group."""
     sets = left + (right or [])
     if len(sets) == 2:
         return [(0, 1)] if is_linked(*sets, percent) else []
@@ -209,12 +210,11 @@ def spanning_links(left: list[np.ndarray], right: list[np.ndarray] | None, perce
     order = [sorted(range(len(side)), key=lambda i: int(side[i][0])) for side in (left, right or [])]
     place = np.array(order[0] + [len(left) + i for i in order[1]])
     sets = [sets[i] for i in place]
-    group, links = np.arange(len(sets)), []
+    group = np.arange(len(sets))
 
     def join(i: int, j: int) -> None:
         if group[i] != group[j] and is_linked(sets[i], sets[j], percent):
             group[group == group[j]] = group[i]
-            links.append((int(place[i]), int(place[j])))
 
     for i in range(len(sets) - 1):
         join(i, i + 1)
@@ -262,7 +262,7 @@ def spanning_links(left: list[np.ndarray], right: list[np.ndarray] | None, perce
             i, j = i[i <= j], j[i <= j]
         if len(i):
             stack.append((a, b, i, j))
-    return links
+    return [(int(place[g]), int(place[i])) for i, g in enumerate(group) if g != i]
 
 
 def candidate_blocks(groups: DataFrame, percent: int) -> DataFrame:
