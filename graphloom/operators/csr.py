@@ -47,6 +47,8 @@ def dense_ids(nodes: DataFrame, key: str | None = None) -> NodeEncoding:
     dt = nodes.schema[key].dataType
     if isinstance(dt, T.MapType):
         raise GraphInputError(f"node key {key} has unorderable type {dt.simpleString()}")
+    if "pos" in nodes.columns:
+        raise GraphInputError("a node property may not be called pos: rename it first")
     try:
         ordered, n = ordinal(nodes, sort_keys(nodes.schema, [key]), name="pos", unique=key)
     except NotUniqueError:

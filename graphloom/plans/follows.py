@@ -289,12 +289,12 @@ def sample_follows(spark: SparkSession, folder: str, fraction: float = 0.01, see
     """Seeded Bernoulli sample of the valid follows rows.
 
     Each row is kept when a hash of the seed and the row's place in the
-    input (file and row index) falls below ``fraction``: repeated rows get
+    input (file name and row index) falls below ``fraction``: repeated rows get
     independent draws, and the same input and seed give the same rows on
     any cluster layout."""
     acc = accounts(spark, folder)
     raw = follows(spark, folder)
-    placed = raw.select("*", F.col("_metadata.file_path").alias("__gl_f"),
+    placed = raw.select("*", F.col("_metadata.file_name").alias("__gl_f"),
                         F.col("_metadata.row_index").alias("__gl_r"))
     draw = (F.xxhash64(F.lit(seed), F.col("__gl_f"), F.col("__gl_r")).bitwiseAND(F.lit((1 << 53) - 1))
             / F.lit(float(1 << 53)))

@@ -167,6 +167,8 @@ def _section_encoder(kinds: list[str], id_cols: int):
                     rec[f"i{k}"] = a
                 for k, kd in enumerate(kinds):
                     arr = rb.column(id_cols + k)
+                    if pa.types.is_boolean(arr.type):
+                        arr = arr.cast(pa.int32())
                     vals = arr.fill_null(0).to_numpy(zero_copy_only=False)
                     if kd == "i32":
                         vals = np.asarray(vals, dtype=np.int64)

@@ -135,7 +135,7 @@ def read_csr(
         kind, _, name = short.partition("_")
         if edge_types is not None and kind in ("indptr", "indices") and name not in edge_types:
             continue
-        if wanted_nodes is not None and not node_rows and kind == "mapping" and name not in wanted_nodes:
+        if wanted_nodes is not None and not node_rows and kind == "mapping" and name.lower() not in wanted_nodes:
             continue
         if short.startswith("nodes") and not node_rows:
             continue
@@ -152,9 +152,12 @@ def read_csr(
         elif short.startswith("indices_"):
             e = short[len("indices_"):]
             store.indices[e], store.indices_counts[e] = read_with_positions(spark, path)
+    stored = {t.lower(): t for t in store.mappings}
     for e in sorted(set(store.indices) | set(store.indptr)):
         reason = None
         ends = declared.get(e.lower())
+        if ends is not None:  # declarations are in lower case, stored names need not be
+            ends = tuple(stored.get(t, t) for t in ends)
         if e not in store.indices:
             reason = "no indices table"
         elif e not in store.indptr:

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 # from-type, to-type.  Names are runs of ASCII letters, digits and
 # underscores, optionally in backticks; words are separated by white space
 # (line breaks included), the parenthesis may follow the name directly.
-# A name follows either white space (then an optional backtick) or a
-# backtick directly; the pattern is valid in both Java and RE2 syntax.
-_NAME = r"(?:\s+`?|\s*`)(\w+)`?"
+# The pattern is valid in both Java and RE2 syntax.
+_NAME = r"\s+`?(\w+)`?"
 REL_DECLARATION = r"(?i)CREATE\s+REL\s+TABLE" + _NAME + r"\s*\(\s*FROM" + _NAME + r"\s+TO" + _NAME
 
 

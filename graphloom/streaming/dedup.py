@@ -1,30 +1,21 @@
 """Streaming de-duplication of re-delivered rows.
 
-A re-delivery is a row identical in all columns to an earlier one.  Its
-arrival-time column equals the original's, so only re-deliveries can be
-older than rows already seen: a watermark on that column bounds the state
-(rows older than the delay are forgotten), and a re-delivery arriving after
-the watermark has passed its time is dropped as late — either way it is not
-emitted twice.  The file sink and the checkpoint give exactly-once output
-across restarts.
+A re-delivery is a row identical in all columns to an earlier one, however late
+it comes.  Every distinct row is kept in the state store, so none is lost and
+none comes out twice, also across restarts.  The state grows with the distinct
+rows: set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
+provider to keep it on disk instead of in executor memory.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def deduplicate(stream: DataFrame, event_time: str = "ingested_at", delay: str = "1 day") -> DataFrame:
-    """Each distinct row once; state bounded by the watermark delay.
-
-    Watermarks need a zoned timestamp, so a zoned copy of the arrival time
-    (a function of it, hence no change to the duplicate keys) carries the
-    watermark and is dropped again."""
-    cols = stream.columns
-    marked = stream.withColumn("__gl_event", F.col(event_time).cast("timestamp"))
-    return marked.withWatermark("__gl_event", delay).dropDuplicates(cols + ["__gl_event"]).select(*cols)
+def deduplicate(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in whatever order rows arrive."""
+    return stream.dropDuplicates()
 
 
 def run_to_files(stream: DataFrame, sink: str, checkpoint: str, name: str) -> StreamingQuery:

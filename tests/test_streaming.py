@@ -69,3 +69,12 @@ def test_dedup_keeps_each_distinct_row_once(spark, out_dir):
     run_to_files(deduplicate(stream), f"{out_dir}/sink", f"{out_dir}/chk", "dedup_t")
     got = Counter(tuple(r) for r in spark.read.parquet(f"{out_dir}/sink").collect())
     assert got == Counter(set(r for b in BATCHES for r in b))
+
+
+def test_dedup_keeps_rows_that_arrive_long_after_later_ones(spark, out_dir):
+    landing = land(spark, out_dir, BATCHES[::-1] + [BATCHES[0]])
+    for k in range(2):  # the second run restarts from the checkpoint
+        stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+        run_to_files(deduplicate(stream), f"{out_dir}/sink", f"{out_dir}/chk", f"dedup_late_{k}")
+    got = Counter(tuple(r) for r in spark.read.parquet(f"{out_dir}/sink").collect())
+    assert got == Counter(set(r for b in BATCHES for r in b))
