@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.llm.columns import shielded
 from graphloom.llm.text import blocks, group_sums
 
 UNDETERMINED = "und"
@@ -144,12 +145,13 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
     """``keep`` and text's ``lang_pred`` and ``score`` (0 to 1) for every row.
 
     Texts that are null or hold no letter are ``und`` with score 0."""
+    columns = list(dict.fromkeys([*keep, "text"]))  # the text goes to Python once
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.concatenate([model.weights, np.zeros((0, SIZE), np.float32)])
         names = list(model.groups[""][0])
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1)
+            texts = batch.column(columns.index("text"))
             found, scores = np.full(batch.num_rows, UNDETERMINED, object), np.zeros(batch.num_rows)
             for row, data, offsets in blocks(texts):
                 n, size = len(offsets) - 1, np.maximum(np.diff(offsets), 1)
@@ -166,15 +168,20 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
                     best, p = _choose(model, name, margins[at])
                     found[row + at] = np.array(model.groups[name][0], object)[best]
                     scores[row + at] = sure[at] * p
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.string()), pa.array(scores)],
-                                             [*batch.schema.names[:-1], "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(found, pa.string()), pa.array(scores)],
+                                             [*keep, "lang_pred", "score"])
 
     kept = docs.select(*keep)
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema] + ["lang_pred string", "score double"])
-    return docs.select(*keep, F.col("text").cast("string").alias("_text")).mapInArrow(scored, schema)
+    return docs.select(*columns).mapInArrow(scored, schema)
 
 
 def reject_unknown(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without texts in no language; a null ``lang`` is filled in."""
-    found = identify(docs, model, tuple(docs.columns)).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """``docs`` without texts in no language; a null ``lang`` is filled in.
+    Columns stay as they are."""
+
+    def known(some: DataFrame) -> DataFrame:
+        found = identify(some, model, tuple(some.columns)).where(F.col("lang_pred") != UNDETERMINED)
+        return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*some.columns)
+
+    return shielded(docs, ("text", "lang"), known)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphloom.llm.columns import shielded
 from graphloom.session import checkpoint_root
 
 MOST_EPOCHS = 3
@@ -109,6 +110,10 @@ def _few(sources: DataFrame, most: int = 50_000) -> bool:
 def repeat_documents(docs: DataFrame, **options: object) -> DataFrame:
     """``docs`` as the mix takes them: each as often as its words are taken,
     rounded to whole documents.  Columns stay as they are."""
+    return shielded(docs, ("doc_id", "text", "source"), lambda some: _repeated(some, **options))
+
+
+def _repeated(docs: DataFrame, **options: object) -> DataFrame:
     taken = mix(docs, **options).where("taken > 0").select(
         F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
     taken = taken.where("_times > 0").groupBy("_id", "_size").agg(F.max("_times").alias("_times"))

@@ -137,8 +137,8 @@ def document_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY)
         end = np.array([END_ID], np.uint32)
         for batch in batches:
             keys = np.asarray(batch.column(0).cast(pa.int64()).to_pylist(), object)
-            texts = batch.column(1).cast(pa.large_string()).fill_null("")
-            for row, _, offsets in blocks(texts, 8 << 20):
+            texts = batch.column(1).fill_null("")
+            for row, _, offsets in blocks(texts, 4 << 20):
                 n = len(offsets) - 1
                 ids, starts = encoder.texts(texts.slice(row, n))
                 out = []

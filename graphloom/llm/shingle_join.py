@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphloom.llm.columns import shielded
 from graphloom.llm.components import connected_components
 from graphloom.llm.text import blocks, mix, range_hashes, word_spans
 from graphloom.session import checkpoint_root
@@ -37,7 +38,8 @@ PERCENT = 75
 #: Shingles in one block of a candidate group (8 bytes each).
 BLOCK_SHINGLES = 1 << 21
 FANOUT = 4
-PAIRS_AT_ONCE = 1 << 15
+#: Bytes of bitmaps compared at once.
+PAIR_BYTES = 1 << 22
 #: Most candidate sets whose names every task may hold (16 bytes each).
 BROADCAST_SETS = 1_000_000
 
@@ -233,11 +235,12 @@ def spanning_links(left: list[np.ndarray], right: list[np.ndarray] | None, perce
 
     same, same2 = uniform(0, one), uniform(len(left) if right else 0, two)
     shift = len(left) if right else 0
+    most = max(1, PAIR_BYTES * 8 // bits)
     stack = [(len(one.levels) - 1, len(two.levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while stack:
         a, b, i, j = stack.pop()
-        if len(i) > PAIRS_AT_ONCE:
-            stack += [(a, b, i[k : k + PAIRS_AT_ONCE], j[k : k + PAIRS_AT_ONCE]) for k in range(0, len(i), PAIRS_AT_ONCE)]
+        if len(i) > most:
+            stack += [(a, b, i[k : k + most], j[k : k + most]) for k in range(0, len(i), most)]
             continue
         known = (same[a][i] >= 0) & (same[a][i] == same2[b][j])
         i, j = i[~known], j[~known]
@@ -353,7 +356,11 @@ def one_per_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     Rows without words all stay.  Where a doc_id is null or repeats, its rows
     are told apart by their texts and one of each group stays, unless another
-    document leads that group."""
+    document leads that group.  Columns stay as they are."""
+    return shielded(docs, ("doc_id", "text"), lambda some: _one_per_group(some, percent))
+
+
+def _one_per_group(docs: DataFrame, percent: int) -> DataFrame:
     own, names = _grouped(docs, percent)
     names = names.checkpoint()
     repeated = own.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("_id")).checkpoint()

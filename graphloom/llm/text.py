@@ -65,14 +65,19 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.
     bytes; one longer text makes a block of its own.  Null texts are empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string())
-    if column.null_count:
-        column = column.fill_null("")
     if len(column) == 0:
         return
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(column) + 1, column.offset * 8)
-    data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+
+    def buffers() -> tuple[np.ndarray, np.ndarray]:
+        kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
+        _, offsets, data = column.buffers()
+        offsets = np.frombuffer(offsets, kind, len(column) + 1, column.offset * np.dtype(kind).itemsize).astype(np.int64)
+        return offsets, np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+
+    offsets, data = buffers()
+    if column.null_count and np.diff(offsets)[column.is_null().to_numpy(zero_copy_only=False)].any():
+        column = column.fill_null("")  # nulls may hide bytes
+        offsets, data = buffers()
     row = 0
     while row < len(column):
         end = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
