@@ -53,7 +53,9 @@ class WordEncoder:
     Latin-1 letters, digits and signs are split here and go straight to the
     vocabulary's merge model; all others take the tokenizer's whole path."""
 
-    CACHE = 600_000
+    #: Most words, and most parts of words, whose ids are remembered.
+    CACHE = 300_000
+    PART_CACHE = 50_000
     #: ASCII signs and digits, and the lower-case letters up to U+00FF.
     PLAIN = re.compile("[!-@\\[-~ß-öø-ÿ]+")
     #: The tokenizer's own split of a word, for plain characters.
@@ -76,6 +78,8 @@ class WordEncoder:
         if ids is None:
             spelt = part if part.isascii() else part.translate(self.spelling)
             ids = array("I", [t.id for t in self.model.tokenize(spelt)]).tobytes()
+            if len(self.parts) >= self.PART_CACHE:
+                self.parts.clear()
             self.parts[part] = ids
         return ids
 
@@ -83,8 +87,6 @@ class WordEncoder:
         """Little-endian 32-bit ids of each word."""
         if len(self.known) > self.CACHE:
             self.known.clear()
-        if len(self.parts) > self.CACHE:
-            self.parts.clear()
         known, out, rest = self.known, [], []
         for i, word in enumerate(words):
             ids = known.get(word)
