@@ -76,14 +76,20 @@ def file_size(spark: SparkSession, path: str) -> int:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Atomic rename where the file system offers one (HDFS, local)."""
+    """Atomic rename where the file system offers one (HDFS, local).
+
+    What this process made stays known as such under its new name."""
+    made = made_here(spark, src)
     fs, p = _jvm_path(spark, src)
     _, q = _jvm_path(spark, dst)
     if fs.exists(q):
         raise FileExistsError(dst)
     if not fs.rename(p, q):
         raise OSError(f"could not rename {src} to {dst}")
-    record_made(spark, dst)
+    with _LEDGER_LOCK:
+        _LEDGER.discard(qualify(spark, src))
+    if made:
+        record_made(spark, dst)
 
 
 def remove_made(spark: SparkSession, path: str) -> None:

@@ -26,7 +26,6 @@ log = logging.getLogger(__name__)
 ENDPOINTS = ("source", "target")
 RESERVED = {"pos", "target", "csr_source", "csr_target"}
 SELF_LOOP_MODES = ("raw_id", "same_type", "keep")
-TOP_K_LIMIT = 1_000_000
 
 
 class GraphInputError(ValueError):
@@ -106,7 +105,8 @@ def _join_key(c, dt: T.DataType, other: T.DataType):
     if type_family(dt) != type_family(other):
         return c.cast("string")
     if is_integral(dt) and is_integral(other):
-        return c.cast("long")
+        unsigned = any(isinstance(t, T.DecimalType) and t.precision > 18 for t in (dt, other))
+        return c.cast("decimal(38,0)" if unsigned else "long")
     return c
 
 
@@ -168,15 +168,10 @@ def symmetrize(encoded: DataFrame, properties: list[str]) -> DataFrame:
 
 
 def limit_edges(encoded: DataFrame, k: int, properties: list[str]) -> DataFrame:
-    """The ``k`` smallest entries by (csr_source, csr_target, properties).
-
-    A small ``k`` uses Spark's bounded top-k; a large one a global ordinal.
-    """
+    """The ``k`` smallest entries by (csr_source, csr_target, properties)."""
     order = sort_keys(encoded.schema, ["csr_source", "csr_target"] + properties)
     if k <= 0:
         return encoded.limit(0)
-    if k <= TOP_K_LIMIT:
-        return encoded.orderBy(*order).limit(k)
     ranked, _ = ordinal(encoded, order, name="__gl_rank")
     return ranked.where(F.col("__gl_rank") < k).drop("__gl_rank")
 

@@ -4,16 +4,14 @@ A merge decodes the stored entries of one edge type to dense ids, adds the
 new rows encoded with the stored mappings (node sets are fixed), and writes
 the row pointers and column array again — equal to a full rebuild over all
 rows.  The combined entries are pinned with a reliable checkpoint before
-anything is replaced, since the old tables are inputs.  New tables are
-staged, then renamed into place; metadata follows; a commit marker per
-batch id comes last, and a batch whose marker exists is skipped, so a
-repeated or restarted merge never applies a batch twice.
+anything is replaced, since the old tables are inputs.  New tables are staged
+and swapped in together with a commit marker per batch id.  A merge first
+finishes a swap that an earlier run left half done, then skips a batch whose
+marker exists, so a repeated or restarted merge never applies a batch twice.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ from graphloom.model import NodeEncoding
 from graphloom.operators.csr import build_indptr, drop_self_loops, encode_edges, sorted_indices, symmetrize
 from graphloom.operators.decode import edge_properties_of, expand_csr
 from graphloom.sinks.csr_writer import write_ordered
+from graphloom.sinks.swap import finish_swaps, new_staging, publish
 from graphloom.sources.csr_store import read_csr
 
 
@@ -32,8 +31,9 @@ def _encoding(store, node_type: str) -> NodeEncoding:
                         count=store.mapping_counts[node_type], key="original_node_id")
 
 
-def commit_marker(csr_dir: str, prefix: str, etype: str, batch_id: str) -> str:
-    return f"{csr_dir}/_commits/{prefix}_{etype}/{batch_id}"
+def commit_marker(prefix: str, etype: str, batch_id: str) -> str:
+    """File below the CSR folder that tells an applied batch."""
+    return f"_commits/{prefix}_{etype}/{batch_id}"
 
 
 def merge_edges(
@@ -48,8 +48,9 @@ def merge_edges(
     """Merge ``delta`` (rows of edge type ``etype`` with the stored
     property columns) into the CSR at ``csr_dir``; returns False when the
     batch was applied before."""
-    marker = commit_marker(csr_dir, prefix, etype, batch_id)
-    if fs.exists(spark, marker):
+    finish_swaps(spark, csr_dir)
+    marker = commit_marker(prefix, etype, batch_id)
+    if fs.exists(spark, f"{csr_dir}/{marker}"):
         return False
     store = read_csr(spark, csr_dir, prefix)
     f, t = store.endpoints[etype]
@@ -64,25 +65,14 @@ def merge_edges(
         "csr_source", F.col("target").alias("csr_target"), *[col(p) for p in props])
     entries = old.unionByName(new).checkpoint(eager=True)
     indptr, count = build_indptr(spark, entries, src.count)
-    staging = f"{csr_dir}/_staging-{uuid.uuid4().hex[:12]}"
-    fs.mkdirs(spark, staging)
-    fs.record_made(spark, staging)
-    names = {"indptr": f"{prefix}_indptr_{etype}", "indices": f"{prefix}_indices_{etype}",
-             "metadata": f"{prefix}_metadata"}
-    write_ordered(indptr, f"{staging}/{names['indptr']}.parquet")
-    write_ordered(sorted_indices(entries, props), f"{staging}/{names['indices']}.parquet")
+    staging = new_staging(spark, csr_dir)
+    write_ordered(indptr, f"{staging}/{prefix}_indptr_{etype}.parquet")
+    write_ordered(sorted_indices(entries, props), f"{staging}/{prefix}_indices_{etype}.parquet")
     n_edges = int(store.metadata.get("n_edges", 0)) - store.indices_counts[etype] + count
     meta = spark.createDataFrame(
         [(int(store.metadata.get("n_nodes", 0)), n_edges, bool(store.metadata.get("directed", True)))],
         "n_nodes long, n_edges long, directed boolean",
     )
-    meta.coalesce(1).write.parquet(f"{staging}/{names['metadata']}.parquet")
-    for key in ("indptr", "indices", "metadata"):
-        final = f"{csr_dir}/{names[key]}.parquet"
-        staged = f"{staging}/{names[key]}.parquet"
-        fs.record_made(spark, staged)
-        fs.remove_made(spark, final)
-        fs.rename(spark, staged, final)
-    fs.remove_made(spark, staging)
-    fs.write_bytes(spark, marker, batch_id.encode("utf-8"))
+    meta.coalesce(1).write.parquet(f"{staging}/{prefix}_metadata.parquet")
+    publish(spark, csr_dir, staging, marker=marker)
     return True

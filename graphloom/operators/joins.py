@@ -66,13 +66,19 @@ def lookup_join(
     spark = left.sparkSession
     if is_broadcast(spark, right_rows):
         return left.join(F.broadcast(right), key, how)
+    if how == "left":
+        # rows without a key match nothing and would all meet in one task
+        empty = left.where(col(key).isNull())
+        left = left.where(col(key).isNotNull())
+        return _shuffled(left, key, right, how, hot).unionByName(empty, allowMissingColumns=True)
+    return _shuffled(left, key, right, how, hot)
+
+
+def _shuffled(left: DataFrame, key: str, right: DataFrame, how: str, hot: list | None) -> DataFrame:
     if hot is None:
         hot = hot_keys(left, key)
     if not hot:
         return left.join(right, key, how)
     is_hot = col(key).isin(hot)
-    hot_right = right.where(is_hot)
-    hot_part = left.where(is_hot).join(F.broadcast(hot_right), key, how)
-    cold_left = left.where(~is_hot | col(key).isNull())
-    cold_part = cold_left.join(right, key, how)
-    return hot_part.unionByName(cold_part)
+    hot_part = left.where(is_hot).join(F.broadcast(right.where(is_hot)), key, how)
+    return hot_part.unionByName(left.where(~is_hot).join(right, key, how))

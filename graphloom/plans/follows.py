@@ -42,7 +42,9 @@ def follows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_ids(spark: SparkSession, folder: str) -> NodeEncoding:
-    return dense_ids(accounts(spark, folder))
+    """Dense ids of the accounts, from their keys alone."""
+    nodes = accounts(spark, folder)
+    return dense_ids(nodes.select(col(nodes.columns[0])))
 
 
 def valid_follows(spark: SparkSession, folder: str, edges: DataFrame | None = None
@@ -67,7 +69,7 @@ def dense_ids_venue(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_nodes_account(spark: SparkSession, folder: str) -> DataFrame:
     """Account rows in key order with their dense id as ``pos``."""
-    return account_ids(spark, folder).nodes
+    return dense_ids(accounts(spark, folder)).nodes
 
 
 def drop_self_loops_follows(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,18 +200,14 @@ def parallel_follows_report(spark: SparkSession, folder: str) -> DataFrame:
 def isolated_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts that are neither source nor target of any valid row."""
     enc, entries, _ = valid_follows(spark, folder)
-    touched = entries.select(F.col("csr_source").alias("csr_index")).unionByName(
-        entries.select(F.col("csr_target").alias("csr_index"))
-    ).distinct()
+    touched = entries.select(F.explode(F.array("csr_source", "csr_target")).alias("csr_index")).distinct()
     return enc.mapping.join(touched, "csr_index", "left_anti").select(F.col("original_node_id").alias("id"))
 
 
 def degree_histogram_follows(spark: SparkSession, folder: str) -> DataFrame:
     """Number of accounts per undirected degree (out + in), zeros included."""
     enc, entries, props = valid_follows(spark, folder)
-    ends = entries.select(F.col("csr_source").alias("n")).unionByName(
-        entries.select(F.col("csr_target").alias("n"))
-    )
+    ends = entries.select(F.explode(F.array("csr_source", "csr_target")).alias("n"))
     deg = fill_degrees(spark, out_degrees(ends, "n").withColumnRenamed("n", "csr_source"), enc.count)
     return deg.groupBy(F.col("deg").alias("degree")).agg(F.count(F.lit(1)).alias("accounts"))
 
@@ -245,29 +243,16 @@ def follows_growth_diff(spark: SparkSession, folder: str, cutoff: str = "2025-07
     )
 
 
-def approx_distinct_followers(spark: SparkSession, folder: str, rsd: float = 0.01,
-                              exact_below: int = 2000) -> DataFrame:
+def approx_distinct_followers(spark: SparkSession, folder: str, log_registers: int = 14) -> DataFrame:
     """Estimated distinct followers per followed account.
 
-    Accounts with at most ``exact_below`` follow rows are counted exactly
-    from distinct (target, follower) pairs, where a sketch's register
-    collisions would cost a whole follower; heavier accounts use one
-    HyperLogLog++ sketch each, merged map-side, whose relative error at that
-    size is a fraction of a percent.  Row counts per account decide the
-    path, so a hub never has its pairs de-duplicated in one task."""
+    One HyperLogLog sketch per account, merged map-side.  Sketches of few
+    followers list them and are all but exact; the others have a relative
+    error of about 0.8 % with 2^14 registers."""
     enc, entries, _ = valid_follows(spark, folder)
-    rows = entries.groupBy("csr_target").agg(F.count(F.lit(1)).alias("__gl_rows"))
-    heavy = rows.where(F.col("__gl_rows") > exact_below).select("csr_target").withColumn("__gl_heavy", F.lit(True))
-    n_heavy = heavy.count()
-    tagged = lookup_join(entries.select("csr_target", "csr_source"), "csr_target", heavy, n_heavy, how="left")
-    light = (
-        tagged.where(F.col("__gl_heavy").isNull()).select("csr_target", "csr_source").distinct()
-        .groupBy("csr_target").agg(F.count(F.lit(1)).cast("double").alias("followers_estimate"))
-    )
-    sketched = tagged.where(F.col("__gl_heavy")).groupBy("csr_target").agg(
-        F.approx_count_distinct("csr_source", rsd).cast("double").alias("followers_estimate")
+    est = entries.groupBy("csr_target").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("csr_source", log_registers)).cast("double").alias("followers_estimate")
     )
-    est = light.unionByName(sketched)
     ids = enc.mapping.select(F.col("csr_index").alias("csr_target"), F.col("original_node_id").alias("id"))
     return lookup_join(est, "csr_target", ids, enc.count).select("id", "followers_estimate")
 

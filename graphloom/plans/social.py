@@ -8,6 +8,8 @@ root (see :mod:`graphloom.session`) unless given ``out_dir``.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,13 @@ def social_graph(spark: SparkSession, folder: str, schema_path: str = SOCIAL_SCH
     return load_graph(graph_tables(spark, folder), schema=schema_file(spark, folder, schema_path))
 
 
+def part_of(graph: PropertyGraph, edge_types: list[str]) -> PropertyGraph:
+    """``graph`` with only these edge types and the node types they join."""
+    ends = {t for e in edge_types for t in graph.endpoints[e]}
+    return replace(graph, nodes={t: df for t, df in graph.nodes.items() if t in ends},
+                   edges={e: graph.edges[e] for e in edge_types})
+
+
 def account_graph(spark: SparkSession, folder: str) -> PropertyGraph:
     """Accounts and follows only: one node type at both ends."""
     tables = {n: read_table(spark, folder, n) for n in ("nodes_account", "edges_follows")}
@@ -96,9 +105,10 @@ def follows_to_csr_undirected(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_social(spark: SparkSession, folder: str, edge_types: list[str] | None = None,
                   node_rows: bool = True) -> StoredCsr:
-    """Convert the social graph and open the stored result (optionally only
-    some edge types, and without the node tables)."""
-    out_dir, _, _ = convert(spark, social_graph(spark, folder), True, SOCIAL_PREFIX)
+    """Convert the social graph, or only the part that some edge types need,
+    and open the stored result (optionally without the node tables)."""
+    graph = social_graph(spark, folder)
+    out_dir, _, _ = convert(spark, part_of(graph, edge_types) if edge_types else graph, True, SOCIAL_PREFIX)
     return read_csr(spark, out_dir, SOCIAL_PREFIX, edge_types=edge_types, node_rows=node_rows)
 
 
@@ -119,9 +129,9 @@ def rerun_social_conversion(spark: SparkSession, folder: str, out_dir: str, over
 
 
 def csr_to_follows_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the stored social CSR back, check the node offsets, and rebuild
-    the follows edges with original account ids and their properties."""
-    out_dir, _, _ = convert(spark, social_graph(spark, folder), True, SOCIAL_PREFIX)
+    """Store the follows part of the social CSR, read it back, check the node
+    offsets, and rebuild the edges with original account ids and properties."""
+    out_dir, _, _ = convert(spark, part_of(social_graph(spark, folder), ["follows"]), True, SOCIAL_PREFIX)
     nodes = read_csr(spark, out_dir, SOCIAL_PREFIX, edge_types=[])
     report = verify_offsets(spark, nodes).where(F.col("status") != "holds").collect()
     if report:
@@ -283,7 +293,7 @@ def validate_graph_inputs(spark: SparkSession, folder: str) -> DataFrame:
 def hub_skew_report(spark: SparkSession, folder: str) -> DataFrame:
     """Largest out- and in-degrees and the busiest target's share per edge type."""
     graph = social_graph(spark, folder)
-    encodings = {t: dense_ids(df) for t, df in graph.nodes.items()}
+    encodings = {t: dense_ids(df.select(col(df.columns[0]))) for t, df in graph.nodes.items()}
     frames = []
     for e in sorted(graph.edges):
         entries, _ = edge_entries(graph, e, encodings)

@@ -13,15 +13,15 @@ Layout under ``out_dir`` (``P`` is the prefix):
 Row order is data, so every table is written from a frame that is
 range-partitioned by position: part ``k`` holds the rows before part
 ``k + 1``, and readers recover positions from part number and row index.
-Tables are written under a staging folder and renamed into place only when
-complete, so no reader sees a half-written table under its final name.
+Tables are written under a staging folder and renamed into place only when all
+are complete, so no reader sees a half-written table under its final name.
 """
 
 from __future__ import annotations
 
 import logging
 import os
-import uuid
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ from graphloom import fs
 from graphloom.functions.columns import cypher_type
 from graphloom.model import CsrGraph
 from graphloom.operators.csr import graph_metadata, sorted_indices
+from graphloom.sinks.swap import finish_swaps, new_staging, publish, refuse_foreign
 
 log = logging.getLogger(__name__)
 
@@ -109,8 +110,10 @@ def sidecar_text(csr: CsrGraph, out_dir: str, prefix: str) -> str:
 
 
 def existing_tables(spark: SparkSession, out_dir: str, prefix: str) -> list[str]:
-    return [n for n in fs.list_names(spark, out_dir)
-            if n.startswith(prefix + "_") and n.endswith(".parquet")]
+    """Files of the CSR tables of ``prefix``; a longer prefix that starts the
+    same (``social_u`` beside ``social``) is another graph."""
+    table = re.compile(re.escape(prefix) + r"_(nodes(_.+)?|(mapping|indptr|indices)_.+|metadata)\.parquet")
+    return [n for n in fs.list_names(spark, out_dir) if table.fullmatch(n)]
 
 
 def write_csr(
@@ -124,64 +127,33 @@ def write_csr(
 
     Without ``overwrite`` an output folder that already holds tables of the
     prefix (or a sidecar) is refused before anything is written.  With it,
-    the folder ends up with exactly the tables of this build: stale tables of
-    the prefix are removed, but only those this process wrote itself; a
-    stale table from elsewhere is refused before anything is written.
+    the folder ends up with exactly the tables of this build, whichever run
+    wrote the old ones; tables that the library did not write are refused
+    before anything is written (see :mod:`graphloom.sinks.swap`).
     Returns (table, rows) per table; the counts are those the build
     established (node counts, pointer lengths, entry totals).
     """
     spark = _session(csr)
     out_dir = out_dir.rstrip("/")
-    present = existing_tables(spark, out_dir, prefix)
-    sidecar = f"{out_dir}/{SIDECAR}"
-    has_sidecar = fs.exists(spark, sidecar)
-    if (present or has_sidecar) and not overwrite:
+    if not overwrite and (existing_tables(spark, out_dir, prefix) or fs.exists(spark, f"{out_dir}/{SIDECAR}")):
         raise FileExistsError(
             f"{out_dir} already holds tables of prefix {prefix}; pass overwrite=True to replace them"
         )
-    stale = [f"{out_dir}/{n}" for n in present]
-    if has_sidecar:
-        stale.append(sidecar)
-    foreign = [p for p in stale if not fs.made_here(spark, p)]
-    if foreign:
-        raise PermissionError(
-            "refusing to replace tables this run did not write: " + ", ".join(foreign)
-        )
-    fs.mkdirs(spark, out_dir)
-    staging = f"{out_dir}/_staging-{uuid.uuid4().hex[:12]}"
-    fs.mkdirs(spark, staging)
-    fs.record_made(spark, staging)
-    wanted = set()
-    meta = graph_metadata(csr)
-    jobs = _frames(csr, prefix)
+    finish_swaps(spark, out_dir)
+    stale = existing_tables(spark, out_dir, prefix)
+    refuse_foreign(spark, out_dir, [*stale, SIDECAR])
+    staging = new_staging(spark, out_dir)
     counts = {}
-    for name, df, rows in jobs:
-        target = f"{staging}/{name}.parquet"
-        write_ordered(df, target, single_file=single_file)
-        _publish(spark, target, f"{out_dir}/{name}.parquet")
-        wanted.add(f"{name}.parquet")
+    for name, df, rows in _frames(csr, prefix):
+        write_ordered(df, f"{staging}/{name}.parquet", single_file=single_file)
         counts[name] = rows
-    meta_name = f"{prefix}_metadata"
-    meta_path = f"{staging}/{meta_name}.parquet"
-    meta.coalesce(1).write.mode("errorifexists").parquet(meta_path)
-    _publish(spark, meta_path, f"{out_dir}/{meta_name}.parquet")
-    wanted.add(f"{meta_name}.parquet")
-    counts[meta_name] = 1
-    for p in stale:
-        if os.path.basename(p) not in wanted and os.path.basename(p) != SIDECAR:
-            fs.remove_made(spark, p)
-    fs.remove_made(spark, staging)
-    fs.write_bytes(spark, sidecar, sidecar_text(csr, out_dir, prefix).encode("utf-8"))
+    graph_metadata(csr).coalesce(1).write.parquet(f"{staging}/{prefix}_metadata.parquet")
+    counts[f"{prefix}_metadata"] = 1
+    fs.write_bytes(spark, f"{staging}/{SIDECAR}", sidecar_text(csr, out_dir, prefix).encode("utf-8"))
+    publish(spark, out_dir, staging, retired=stale)
     return sorted(counts.items())
 
 
-def _publish(spark: SparkSession, staged: str, final: str) -> None:
-    fs.record_made(spark, staged)
-    if fs.exists(spark, final):
-        fs.remove_made(spark, final)
-    fs.rename(spark, staged, final)
-
-
 def _session(csr: CsrGraph) -> SparkSession:
     for enc in csr.nodes.values():
         return enc.mapping.sparkSession

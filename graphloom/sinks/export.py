@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from graphloom import fs
 from graphloom.functions.columns import col
 from graphloom.operators.joins import lookup_join
+from graphloom.sinks.swap import finish_swaps, new_staging, publish, refuse_foreign
 
 U32_MAX = (1 << 32) - 1
 MAGIC = b"SNAP"
@@ -415,17 +416,14 @@ def write_bulk_load(nodes: DataFrame, edges: DataFrame, folder: str, node_table:
 def write_tables(nodes: DataFrame, edges: DataFrame, folder: str) -> dict[str, str]:
     """Replace the tables ``nodes`` and ``edges`` under ``folder``.
 
-    Each is written under a staging name and swapped in; an existing table
-    is replaced only if this run wrote it (see :mod:`graphloom.fs`)."""
+    Both are staged and swapped in together.  Existing tables of these names
+    are replaced if the library wrote them (see :mod:`graphloom.sinks.swap`)."""
     spark = spark_of(nodes)
-    out = {}
+    names = {name: f"{name}.parquet" for name in ("nodes", "edges")}
+    finish_swaps(spark, folder)
+    refuse_foreign(spark, folder, list(names.values()))
+    staging = new_staging(spark, folder)
     for name, df in (("nodes", nodes), ("edges", edges)):
-        final = f"{folder}/{name}.parquet"
-        staged = f"{folder}/.{name}.staging.parquet"
-        df.write.mode("errorifexists").parquet(staged)
-        fs.record_made(spark, staged)
-        if fs.exists(spark, final):
-            fs.remove_made(spark, final)
-        fs.rename(spark, staged, final)
-        out[name] = final
-    return out
+        df.write.parquet(f"{staging}/{names[name]}")
+    publish(spark, folder, staging)
+    return {name: f"{folder}/{file}" for name, file in names.items()}

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphloom.model import PropertyGraph
-from graphloom.operators.csr import GraphInputError, to_csr
+from graphloom.operators.csr import GraphInputError, dense_ids, encode_edges, to_csr
 from graphloom.operators.decode import from_csr, verify_offsets
+from graphloom.operators.joins import lookup_join
 from graphloom.sinks.csr_writer import write_csr
 from graphloom.sources.csr_store import read_csr
 from graphloom.sources.tables import NoEdgeTableError, load_graph
@@ -187,3 +188,22 @@ def test_hot_key_split_path_matches_broadcast(spark):
         assert ptrs(csr, "edges")[:4] == [0, 0, 2, 4]
     finally:
         spark.conf.unset("graphloom.join.broadcastRows")
+
+
+def test_unsigned_keys_beyond_the_signed_range(spark):
+    top = 2**64 - 1
+    nodes = spark.createDataFrame([(1,), (2,)], "id long").selectExpr(f"cast({top} as decimal(20,0)) - id as id")
+    edges = spark.range(1).selectExpr(f"cast({top - 1} as decimal(20,0)) as source", f"cast({top - 2} as decimal(20,0)) as target")
+    ids = dense_ids(nodes)
+    assert [tuple(r) for r in encode_edges(edges, ids, ids, []).collect()] == [(1, 0)]
+
+
+def test_left_lookup_keeps_rows_without_a_key(spark):
+    spark.conf.set("graphloom.join.broadcastRows", "0")
+    try:
+        left = spark.createDataFrame([(None, 1), (5, 2), (6, 3)], "k long, v long")
+        right = spark.createDataFrame([(5, "five")], "k long, name string")
+        got = {r.v: r.name for r in lookup_join(left, "k", right, 1, "left").collect()}
+    finally:
+        spark.conf.unset("graphloom.join.broadcastRows")
+    assert got == {1: None, 2: "five", 3: None}

@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from graphloom import fs
 from graphloom.operators.csr import to_csr
 from graphloom.operators.decode import check_invariants, from_csr, verify_offsets
+from graphloom.operators.incremental import merge_edges
 from graphloom.sinks import export as ex
 from graphloom.sinks.csr_writer import write_csr
 from graphloom.sources.csr_store import StoredCsr, read_csr, read_with_positions
@@ -116,8 +118,6 @@ def test_overwrite_removes_stale_tables_written_here(spark, out_dir):
     csr = to_csr(small_graph(spark), directed=True)
     stale = f"{out_dir}/g_indptr_old.parquet"
     spark.range(3).write.parquet(stale)
-    from graphloom import fs
-
     fs.record_made(spark, stale)
     write_csr(csr, out_dir, "g", overwrite=True)
     assert not fs.exists(spark, stale)
@@ -126,8 +126,6 @@ def test_overwrite_removes_stale_tables_written_here(spark, out_dir):
 
 
 def test_merge_equals_rebuild_and_is_idempotent(spark, out_dir):
-    from graphloom.operators.incremental import merge_edges
-
     g = small_graph(spark)
     edges = g.edges["edges"]
     early, late = edges.where("w < 120"), edges.where("w >= 120")
@@ -141,3 +139,51 @@ def test_merge_equals_rebuild_and_is_idempotent(spark, out_dir):
         r.ptr for r in full.edges["edges"].indptr.orderBy("pos").collect()]
     assert merged.metadata["n_edges"] == full.n_edges
     assert {r.holds for r in check_invariants(spark, merged).collect()} == {True}
+
+
+def later_run(monkeypatch):
+    """From here on nothing counts as made in this run, as in a new process."""
+    monkeypatch.setattr(fs, "_LEDGER", set())
+
+
+def test_a_later_run_overwrites_and_spares_other_graphs(spark, out_dir, monkeypatch):
+    csr = to_csr(small_graph(spark), directed=True)
+    write_csr(csr, out_dir, "g_u")
+    write_csr(csr, out_dir, "g", overwrite=True)
+    later_run(monkeypatch)
+    write_csr(to_csr(small_graph(spark, 20), directed=True), out_dir, "g", overwrite=True)
+    assert read_csr(spark, out_dir, "g").metadata["n_nodes"] == 20
+    assert read_csr(spark, out_dir, "g_u").metadata["n_nodes"] == 50
+
+
+def test_a_later_run_replaces_plain_tables(spark, out_dir, monkeypatch):
+    g = small_graph(spark)
+    ex.write_tables(g.nodes["nodes"], g.edges["edges"], out_dir)
+    later_run(monkeypatch)
+    paths = ex.write_tables(g.nodes["nodes"].limit(3), g.edges["edges"], out_dir)
+    assert spark.read.parquet(paths["nodes"]).count() == 3
+
+
+@pytest.mark.parametrize("steps", range(5))
+def test_a_stopped_merge_is_finished_once(spark, out_dir, monkeypatch, steps):
+    g = small_graph(spark)
+    edges = g.edges["edges"]
+    write_csr(to_csr(load_graph({"nodes": g.nodes["nodes"], "edges": edges.where("w < 120")}), directed=True), out_dir, "g")
+    later_run(monkeypatch)
+    rename, done = fs.rename, []
+
+    def stopping(*args):
+        if len(done) == steps:
+            raise InterruptedError
+        done.append(args)
+        rename(*args)
+
+    with monkeypatch.context() as stop:
+        stop.setattr(fs, "rename", stopping)
+        with pytest.raises(InterruptedError):
+            merge_edges(spark, out_dir, "g", "edges", edges.where("w >= 120"), "late")
+    later_run(monkeypatch)
+    assert merge_edges(spark, out_dir, "g", "edges", edges.where("w >= 120"), "late") is False
+    merged = read_csr(spark, out_dir, "g")
+    assert merged.metadata["n_edges"] == edges.where("source != target").count()
+    assert {r.holds for r in check_invariants(spark, merged).collect()} == {True}
