@@ -41,17 +41,17 @@ def follows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "edges_follows")
 
 
-def account_ids(spark: SparkSession, folder: str) -> NodeEncoding:
-    """Dense ids of the accounts, from their keys alone."""
+def account_ids(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> NodeEncoding:
+    """Dense ids of the accounts; of their other columns only ``keep`` is read."""
     nodes = accounts(spark, folder)
-    return dense_ids(nodes.select(col(nodes.columns[0])))
+    return dense_ids(nodes.select(col(nodes.columns[0]), *[col(c) for c in keep]))
 
 
-def valid_follows(spark: SparkSession, folder: str, edges: DataFrame | None = None
-                  ) -> tuple[NodeEncoding, DataFrame, list[str]]:
+def valid_follows(spark: SparkSession, folder: str, edges: DataFrame | None = None,
+                  keep: tuple[str, ...] = ()) -> tuple[NodeEncoding, DataFrame, list[str]]:
     """Account ids and the valid follows entries (both endpoints accounts,
     source != target) encoded as (csr_source, csr_target, <properties>)."""
-    enc = account_ids(spark, folder)
+    enc = account_ids(spark, folder, keep)
     edges = follows(spark, folder) if edges is None else edges
     props = edge_properties(edges)
     return enc, encode_edges(drop_self_loops(edges), enc, enc, props), props

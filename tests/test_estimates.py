@@ -45,7 +45,7 @@ def test_sample_bounds_and_determinism(spark, data_root):
 
 def test_club_inference_quality(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    enc, entries, _ = follows.valid_follows(spark, folder)
+    enc, entries, _ = follows.valid_follows(spark, folder, keep=("club",))
     pred = analytics.club_label_inference(spark, folder)
     acc = enc.nodes.select(F.col("pos").alias("node"), "id", "club")
     joined = pred.join(acc, "id")
