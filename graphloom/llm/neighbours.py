@@ -6,6 +6,11 @@ with its sign.  Near vectors often get the same name.  Several such tables are
 kept; a query looks up its likeliest names in each, and all candidates found
 there are scored exactly on the original vectors.
 
+A vector's hash depends on its direction only.  Vectors are kept in bands of
+similar length, from the median upwards, and a query looks into every band.
+The longer its vectors, the more names it tries, because a long vector can
+have a high product at a wide angle.  The longest are all compared.
+
 Every vector is indexed.  Large buckets are cut into chunks that are searched
 side by side, so a very common vector does not fill one task.  A query that
 found fewer neighbours than asked for is compared with everything.
@@ -26,6 +31,10 @@ from graphloom.session import checkpoint_root
 TABLES = 8
 PROBES = 16
 CHUNK = 20_000
+#: Most queries that are compared with a whole chunk in one task.
+QUERIES = 50_000
+#: Longest to shortest vector of a band.
+BAND = 1.25
 NEIGHBOURS = 20
 
 
@@ -53,17 +62,39 @@ def hash_names(x: np.ndarray, table: int, probes: int) -> np.ndarray:
     return np.argsort(both, 1, kind="stable")[:, :probes]
 
 
-def on_sphere(x: np.ndarray, longest: float, width: int, query: bool) -> np.ndarray:
-    """Unit vectors whose angles follow the inner products of ``x``.
+def bands(width: int, tables: int, probes: int) -> list[int]:
+    """Names looked up per table in each band of lengths.
+
+    Longer vectors reach high products at wider angles, so each band takes
+    twice the names of the one before.  The list ends where the look-ups would
+    read more than the whole band."""
+    found = []
+    while tables * probes <= 2 * width:
+        found.append(probes)
+        probes *= 2
+    return found
+
 
-    Shorter vectors get one more component that fills them up to ``longest``;
-    that of queries is 0.  The rest of ``width`` is padding."""
-    out = np.zeros((len(x), width))
+def buckets(x: np.ndarray, ids: np.ndarray, typical: float, width: int, tables: int, probes: list[int], groups: int,
+            query: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(rows of ``x``, their buckets).  Vectors beyond the last band of
+    ``probes`` are in negative buckets, one for each of ``groups`` of queries."""
     size = np.linalg.norm(x, axis=1)
-    out[:, : x.shape[1]] = x / (size[:, None] if query else longest)
-    if not query and width > x.shape[1]:
-        out[:, x.shape[1]] = np.sqrt(np.maximum(0, 1 - (size / longest) ** 2))
-    return out
+    band = np.clip(np.floor(np.log(size / typical) / np.log(BAND)), 0, len(probes)).astype(int)
+    every = np.arange(len(x))
+    if query:
+        yield every, -1 - ids % groups
+    else:
+        rows = every[band == len(probes)]
+        yield np.repeat(rows, groups), np.tile(-1 - np.arange(groups), len(rows))
+    unit = np.zeros((len(x), width))
+    unit[:, : x.shape[1]] = x / size[:, None]
+    for table in range(tables if probes else 0):
+        names = hash_names(unit, table, probes[-1] if query else 1)
+        for number, most in enumerate(probes):
+            rows = every if query else every[band == number]
+            some = names[rows, :most]
+            yield np.repeat(rows, some.shape[1]), ((number * tables + table) * 2 * width + some).ravel()
 
 
 def best_in_bucket(queries: np.ndarray, query_ids: np.ndarray, members: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, ...]]:
@@ -83,29 +114,28 @@ def best_in_bucket(queries: np.ndarray, query_ids: np.ndarray, members: np.ndarr
     return found
 
 
-def _look_up(vectors: DataFrame, queries: DataFrame, longest: float, width: int, tables: int, probes: int, k: int) -> DataFrame:
+def _look_up(vectors: DataFrame, queries: DataFrame, typical: float, width: int, tables: int, probes: list[int], k: int) -> DataFrame:
     """(query_id, vec_id, score) of the best in every bucket that is probed."""
+    groups = 1 + queries.count() // QUERIES
 
-    def named(rows: DataFrame, probes: int, query: bool) -> DataFrame:
+    def named(rows: DataFrame, query: bool) -> DataFrame:
         def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                x = on_sphere(matrix(batch.column(1)), longest, width, query)
-                for table in range(tables):
-                    found = hash_names(x, table, probes)
-                    at = np.repeat(np.arange(len(x)), found.shape[1])
+                # ids of queries have a common divisor, their mixed bits do not
+                mixed = (batch.column(0).to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
+                for at, bucket in buckets(matrix(batch.column(1)), mixed, typical, width, tables, probes, groups, query):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array((table * 2 * width + found).ravel().astype(np.int32)), *[c.take(pa.array(at)) for c in batch.columns]],
-                        ["bucket", "id", "vector"])
+                        [pa.array(bucket.astype(np.int32)), *[c.take(pa.array(at)) for c in batch.columns]], ["bucket", "id", "vector"])
 
         return rows.mapInArrow(names, "bucket int, id long, vector binary")
 
-    members = named(vectors, 1, False)
-    # one row per bucket: at most two per table and axis
-    chunks = {r["bucket"]: -(-r["count"] // CHUNK) for r in members.groupBy("bucket").count().collect()}
-    parts = F.create_map(*[F.lit(v) for pair in chunks.items() for v in pair]) if chunks else F.lit(None).cast("map<int,int>")
-    dealt = members.withColumn("chunk", F.pmod(F.xxhash64("id"), parts[F.col("bucket")]).cast("int")).withColumn("query", F.lit(False))
-    asked = named(queries, probes, True).where(parts[F.col("bucket")].isNotNull()).withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0), parts[F.col("bucket")] - 1))).withColumn("query", F.lit(True))
+    members = named(vectors, False)
+    # one row per bucket: at most two per band, table and axis
+    parts = F.broadcast(members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("parts")).checkpoint())
+    dealt = members.join(parts, "bucket").select(
+        "bucket", "id", "vector", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("chunk"), F.lit(False).alias("query"))
+    asked = named(queries, True).join(parts, "bucket").select(
+        "bucket", "id", "vector", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("chunk"), F.lit(True).alias("query"))
 
     def search(table: pa.Table) -> pa.Table:
         query = table["query"].to_numpy()
@@ -133,17 +163,17 @@ def nearest(table: DataFrame, every: int = 20, k: int = NEIGHBOURS, tables: int
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(norm)], ["id", "vector", "norm"])
 
     measured = vectors.mapInArrow(with_norm, "id long, vector binary, norm double").where("norm > 0").checkpoint()
-    low, high, size, n = measured.agg(F.min("norm"), F.max("norm"), F.max(F.length("vector")), F.count_distinct("id")).first()
+    typical, size, n = measured.agg(F.percentile_approx("norm", 0.5), F.max(F.length("vector")), F.count_distinct("id")).first()
     schema = "query_id long, rank int, vec_id long, score double"
     if not n:
         return table.sparkSession.createDataFrame([], schema)
-    width = 1 << int(np.ceil(np.log2(size // 8 + (low < 0.999 * high))))
+    width = 1 << int(np.ceil(np.log2(size // 8)))
     vectors = measured.select("id", "vector")
     queries = vectors.where(F.col("id") % every == 0)
-    found = ranked(_look_up(vectors, queries, high, width, tables, min(probes, 2 * width), k), k, "double").checkpoint()
+    found = ranked(_look_up(vectors, queries, typical, width, tables, bands(width, tables, probes), k), k, "double").checkpoint()
     full = found.groupBy("query_id").count().where(F.col("count") >= min(k, n - 1)).select(F.col("query_id").alias("id"))
     short = queries.join(full, "id", "left_anti")
     if short.isEmpty():
         return found
-    rest = ranked(_look_up(vectors, short, high, width, 1, 2 * width, k), k, "double")
+    rest = ranked(_look_up(vectors, short, typical, width, tables, [], k), k, "double")
     return found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(rest)

@@ -65,6 +65,23 @@ def test_neighbours_have_high_recall(vectors):
     assert set(got) == set(ids[ids % 20 == 0].tolist()) and np.mean(hits) >= 0.9
 
 
+@pytest.mark.parametrize("spread", [0.0, 0.2, 0.5])
+def test_recall_does_not_depend_on_equal_lengths(spark, spread):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(40, 64))[rng.integers(0, 40, 2000)] + 1.5 * rng.normal(size=(2000, 64))
+    x *= (np.exp(spread * rng.normal(size=2000)) / np.linalg.norm(x, axis=1))[:, None]
+    x[7] *= 2
+    got: dict[int, set[int]] = {}
+    for r in neighbours.nearest(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = []
+    for q in range(0, 2000, 20):
+        scores = x @ x[q]
+        scores[q] = -np.inf
+        hits.append(len(got[q] & set(np.argsort(-scores)[:20].tolist())) / 20)
+    assert np.mean(hits) >= 0.9
+
+
 def test_few_vectors_are_all_returned(spark):
     table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(1, 25)], "vec_id long, embedding array<double>")
     assert [r.vec_id for r in neighbours.nearest(table.where("vec_id > 15")).orderBy("rank").collect()] == [24, 23, 22, 21, 19, 18, 17, 16]
