@@ -98,18 +98,26 @@ def buckets(x: np.ndarray, ids: np.ndarray, typical: float, width: int, tables:
 
 
 def best_in_bucket(queries: np.ndarray, query_ids: np.ndarray, members: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, ...]]:
-    """(query id, vector ids, scores) of the ``k`` largest inner products."""
+    """(query id, vector ids, scores) of the ``k`` ids with the largest inner products."""
+    order = np.argsort(ids, kind="stable")
+    members, ids = members[order], ids[order]
+    firsts = np.unique(ids, return_index=True)[1]
+    repeated = len(firsts) < len(ids)
     found = []
     for first in range(0, len(queries), 256):
         some = queries[first : first + 256]
         rough = some @ members.T
         rough[query_ids[first : first + 256, None] == ids[None, :]] = -np.inf
-        floor = np.partition(rough, -k, 1)[:, -k] if len(ids) > k else np.full(len(some), -np.inf)
+        best = np.maximum.reduceat(rough, firsts, 1) if repeated else rough
+        floor = np.partition(best, -k, 1)[:, -k] if len(firsts) > k else np.full(len(some), -np.inf)
         margin = 1e-9 * (1 + np.abs(np.where(np.isfinite(floor), floor, 0)))
         for i, query in enumerate(some):
             near = np.flatnonzero((rough[i] >= floor[i] - margin[i]) & (rough[i] > -np.inf))
             scores = (members[near] * query).sum(1)  # equal vectors get equal scores
-            order = np.lexsort((ids[near], -scores))[:k]
+            order = np.lexsort((ids[near], -scores))
+            if repeated:
+                order = order[np.sort(np.unique(ids[near][order], return_index=True)[1])]
+            order = order[:k]
             found.append((np.full(len(order), query_ids[first + i]), ids[near][order], scores[order]))
     return found
 

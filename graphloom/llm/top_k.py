@@ -43,9 +43,10 @@ def ball_leaves(x: np.ndarray, leaf: int = LEAF) -> list[np.ndarray]:
 
 
 def search_shard(x: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, floor: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """(vector ids, scores) of each query's ``k`` best, best first; -inf fills up.
+    """(vector ids, scores) of each query's ``k`` best ids, best first; -inf fills up.
     Scores below ``floor`` are of no interest."""
     exact = len(x) == 0 or np.abs(x).max() * np.abs(queries).max() * x.shape[1] < 2**53
+    repeated = len(np.unique(ids)) < len(ids)
     leaves = ball_leaves(x)
     centres = np.stack([x[rows].mean(0) for rows in leaves])
     radii = np.array([np.sqrt(((x[rows] - c) ** 2).sum(1).max()) for rows, c in zip(leaves, centres, strict=True)])
@@ -70,6 +71,11 @@ def search_shard(x: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
             scores[query_ids[some][:, None] == ids[rows][None, :]] = -np.inf
             every = np.concatenate([best[some], scores], 1)
             names = np.concatenate([best_ids[some], np.broadcast_to(ids[rows], scores.shape)], 1)
+            if repeated:  # only the best row of an id stays
+                order_ids = np.lexsort((-every, names), axis=1)
+                by_id = np.take_along_axis(names, order_ids, 1)
+                row, at = np.nonzero(by_id[:, 1:] == by_id[:, :-1])
+                every[row, order_ids[row, at + 1]] = -np.inf
             top = np.lexsort((names, -every), axis=1)[:, :k]
             best[some] = np.take_along_axis(every, top, 1)
             best_ids[some] = np.take_along_axis(names, top, 1)
@@ -101,7 +107,7 @@ def top_inner_products(table: DataFrame, every: int = 50, k: int = 5, key: str =
     Components are first put on the grid ``floor(256 * x)``.  Queries are the
     rows whose key is divisible by ``every``, candidates all rows but the
     query's own.  Unusable vectors take no part, zero vectors do.  A repeated
-    key is one vector id whose rows count apart."""
+    key is one vector id: its best row counts."""
     checkpoint_root(table.sparkSession)
     grid = F.transform(F.col(vector).cast("array<double>"), lambda v: F.when(F.abs(v) < float("inf"), F.floor(v * GRID).cast("double")).otherwise(v))
     vectors = usable_vectors(table.select(key, grid.alias("_v")), key, "_v")
@@ -113,7 +119,7 @@ def top_inner_products(table: DataFrame, every: int = 50, k: int = 5, key: str =
     queries = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     first = _search(vectors, queries.withColumn("floor", F.lit(float("-inf"))), range(1), blocks, k).checkpoint()
     if shards > 1:
-        floors = first.groupBy("query_id").agg(F.min("score").alias("low"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
+        floors = ranked(first, k, "double").groupBy("query_id").agg(F.min("score").alias("low"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
         known = queries.join(floors.select(F.col("query_id").alias("id"), "low"), "id", "left").withColumn(
             "floor", F.coalesce("low", F.lit(float("-inf"))))
         first = first.unionByName(_search(vectors, known, range(1, shards), blocks, k))

@@ -37,8 +37,11 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def ranked(found: DataFrame, k: int, kind: str) -> DataFrame:
-    """The ``k`` best of (query_id, vec_id, score) per query with their rank
-    from 1: highest score first, ties to the smaller vec_id."""
+    """The ``k`` best vec_ids of (query_id, vec_id, score) per query with their
+    rank from 1: highest score first, ties to the smaller vec_id.  A vec_id
+    that occurs again counts once, with its best score."""
     pairs = found.groupBy("query_id").agg(F.collect_set(F.struct((-F.col("score")).alias("less"), "vec_id")).alias("all"))
-    best = pairs.select("query_id", F.posexplode(F.slice(F.array_sort("all"), 1, k)).alias("at", "best"))
-    return best.select("query_id", (F.col("at") + 1).alias("rank"), "best.vec_id", (-F.col("best.less")).cast(kind).alias("score"))
+    pairs = pairs.select("query_id", F.array_sort("all").alias("all")).withColumn("ids", F.col("all.vec_id"))
+    best = pairs.select("query_id", "all", "ids", F.posexplode(F.slice(F.array_distinct("ids"), 1, k)).alias("at", "vec_id"))
+    less = F.element_at("all", F.array_position("ids", F.col("vec_id")).cast("int"))["less"]
+    return best.select("query_id", (F.col("at") + 1).alias("rank"), "vec_id", (-less).cast(kind).alias("score"))
