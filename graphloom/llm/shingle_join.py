@@ -327,14 +327,15 @@ def linked_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def _grouped(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """(doc_id, size, name) of all documents, and (name, component_id) of all sets."""
+    """(doc_id, size, name) of all documents, and (name, component,
+    component_id) of all sets: ``component`` names the group itself."""
     links = linked_sets(docs, percent)
     own = named_sets(docs).checkpoint()
     reached = connected_components(links).withColumnRenamed("node", "name")
     firsts = own.where("size > 0").groupBy("name").agg(F.min("doc_id").alias("first")).join(reached, "name", "left").withColumn(
         "component", F.coalesce("component", "name"))
     least = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
-    return own, firsts.join(least, "component").select("name", "component_id")
+    return own, firsts.join(least, "component").select("name", "component", "component_id")
 
 
 def _component(own: DataFrame, names: DataFrame) -> DataFrame:
@@ -355,8 +356,9 @@ def one_per_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each group: that with the smallest doc_id.
 
     Rows without words all stay.  Where a doc_id is null or repeats, its rows
-    are told apart by their texts and one of each group stays, unless another
-    document leads that group.  Columns stay as they are."""
+    are told apart by their texts: different texts under one doc_id each lead
+    their own group.  A null doc_id leads only where a group has no other.
+    Columns stay as they are."""
     return shielded(docs, ("doc_id", "text"), lambda some: _one_per_group(some, percent))
 
 
@@ -372,8 +374,6 @@ def _one_per_group(docs: DataFrame, percent: int) -> DataFrame:
     if repeated.isEmpty():
         return kept
     again = docs.join(F.broadcast(repeated) if few else repeated, same, "left_semi")
-    again = _component(named_sets(again, tuple(docs.columns)), names).where("component_id <=> doc_id or doc_id is null or size = 0")
-    led = kept.select(F.col("doc_id").alias("component_id"))
-    words = again.where("size > 0 and doc_id is null").join(led, "component_id", "left_anti").unionByName(again.where("size > 0 and doc_id is not null"))
-    return kept.unionByName(words.withColumn("_group", F.coalesce("component_id", "name")).dropDuplicates(["_group"]).select(*docs.columns)).unionByName(
-        again.where("size = 0").select(*docs.columns))
+    again = _component(named_sets(again, tuple(docs.columns)), names)
+    leading = again.where("size > 0 and component_id <=> doc_id").dropDuplicates(["component"])
+    return kept.unionByName(leading.select(*docs.columns)).unionByName(again.where("size = 0").select(*docs.columns))
