@@ -96,8 +96,9 @@ def support_vector_machine(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, most: int = MOST_PER_LANGUAGE, families: dict[str, tuple[str, ...]] = FAMILIES) -> LanguageModel:
-    """Learn from ``docs`` (text, lang); rows with a null in either are skipped."""
-    known = docs.select("text", "lang").where("text is not null and lang is not null")
+    """Learn from ``docs`` (text, lang); rows with a null in either, or whose
+    language is undetermined, are skipped."""
+    known = docs.select("text", "lang").where(F.col("text").isNotNull() & (F.col("lang") != UNDETERMINED))
     counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     own = {lang: next((f for f, some in families.items() if lang in some), lang) for lang in sorted(counts)}
     groups: dict[str, tuple[str, ...]] = {"": tuple(sorted(set(own.values())))}
@@ -144,7 +145,8 @@ def _choose(model: LanguageModel, group: str, margins: np.ndarray) -> tuple[np.n
 def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` and text's ``lang_pred`` and ``score`` (0 to 1) for every row.
 
-    Texts that are null or hold no letter are ``und`` with score 0."""
+    Texts that are null or hold no letter are ``und`` with score 0.  If the
+    model knows no language, that of all others is null."""
     columns = list(dict.fromkeys([*keep, "text"]))  # the text goes to Python once
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,6 +163,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
                 plain = group_sums((_LETTER[data] > 0) & (data < 128), offsets) > 0
                 letters = np.array([p or any(map(str.isalpha, texts[row + i].as_py() or "")) for i, p in enumerate(plain)], bool)
                 if not names:
+                    found[row + np.flatnonzero(letters)] = None
                     continue
                 family, sure = _choose(model, "", margins)
                 for f, name in enumerate(names):
@@ -177,11 +180,11 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
 
 
 def reject_unknown(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without texts in no language; a null ``lang`` is filled in.
-    Columns stay as they are."""
+    """``docs`` without texts that are null or hold no letter; a null ``lang`` is
+    filled in if the model knows any language.  Columns stay as they are."""
 
     def known(some: DataFrame) -> DataFrame:
-        found = identify(some, model, tuple(some.columns)).where(F.col("lang_pred") != UNDETERMINED)
+        found = identify(some, model, tuple(some.columns)).where(~F.col("lang_pred").eqNullSafe(UNDETERMINED))
         return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*some.columns)
 
     return shielded(docs, ("text", "lang"), known)
