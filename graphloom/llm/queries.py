@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphloom.llm import credentials, language, mixing, neighbours, packing, personal_data, shingle_join, top_k, toxicity
+from graphloom.llm import (
+    credentials, language, mixing, neighbours, packing, personal_data, phrases, shingle_join, top_k, toxicity,
+)
+from graphloom.llm.exact_copies import find_copies
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +64,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def highest_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 highest integer inner products of every fiftieth embedding."""
     return top_k.top_inner_products(_table(spark, folder, "embeddings"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of each group of equal texts."""
+    return find_copies(_table(spark, folder, "documents"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most closely tied phrases of every language."""
+    return phrases.collocations(_table(spark, folder, "documents"))
