@@ -27,7 +27,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graphloom.session import checkpoint_root, shuffle_partitions
+from graphloom.session import byte_setting, checkpoint_root, shuffle_partitions
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -66,7 +66,7 @@ def range_partitions(df: DataFrame, hint: int | None = None) -> int:
     spark = df.sparkSession
     if hint:
         return max(1, int(hint))
-    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("bB") or 134217728)
+    split = byte_setting(spark, "spark.sql.files.maxPartitionBytes", "134217728")
     by_size = -(-input_bytes(df) // max(split, 1))
     return int(min(MAX_RANGE_PARTITIONS, max(1, shuffle_partitions(spark), by_size)))
 

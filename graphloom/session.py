@@ -71,6 +71,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def byte_setting(spark: SparkSession, name: str, default: str) -> int:
+    """A size setting in bytes; it may carry a unit, as in ``16m``."""
+    return int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        str(spark.conf.get(name, default))))
+
+
 def broadcast_row_limit(spark: SparkSession) -> int:
     """Largest number of rows of a key table that joins may broadcast.
 
@@ -81,11 +87,7 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     explicit = spark.conf.get("graphloom.join.broadcastRows", None)
     if explicit is not None:
         return int(explicit)
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        limit_bytes = int(str(threshold).lower().rstrip("b"))
-    except ValueError:
-        limit_bytes = 10 * 1024 * 1024
+    limit_bytes = byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10485760")
     if limit_bytes <= 0:
         return 0
     return limit_bytes // 48

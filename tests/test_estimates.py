@@ -84,3 +84,16 @@ def test_expand_uses_no_nested_loop_join(spark):
     assert sorted((r.pos, r.csr_source) for r in owned.collect()) == [(0, 1), (1, 1), (2, 1), (3, 3), (4, 3)]
     plan = _plan(owned)
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_size_settings_may_carry_a_unit(spark):
+    from graphloom.session import broadcast_row_limit, byte_setting
+
+    name, before = "spark.sql.autoBroadcastJoinThreshold", spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for value, size in (("16m", 16 << 20), ("1024", 1024), ("-1", -1), ("3kb", 3072)):
+            spark.conf.set(name, value)
+            assert byte_setting(spark, name, "0") == size
+            assert broadcast_row_limit(spark) == max(size, 0) // 48
+    finally:
+        spark.conf.set(name, before)
