@@ -5,12 +5,11 @@ Instead a first pass adds up words and word pairs in numbered slots and marks
 the slots that reach the least count.  A second pass reads only runs of marked
 pairs, and each shard turns them into sorted word sequences with counts.
 
-Those of all shards meet in ranges of their first words.  There each range
-builds an acyclic automaton from its sorted sequences: states are the shared
-beginnings, weighted with all sequences that pass through.  A state is final
-once the next sequence leaves it, so only one path is ever open.  States that
-several ranges share are added up.  The parts of a phrase are looked up among
-the states: its first words on its own path, the rest from their own start.
+Those of all shards meet in ranges of their first words and are added up.  Each
+range builds an acyclic automaton from its sorted sequences: states are the
+shared beginnings, weighted with all sequences that pass through.  A state is
+final once the next sequence leaves it, so only one path is ever open.  The
+parts of a phrase are looked up among the states.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphloom.functions.ordering import range_partitions
 from graphloom.llm.text import blocks, mix, range_hashes, word_spans
 from graphloom.operators.joins import lookup_join
 from graphloom.session import checkpoint_root
@@ -32,6 +32,8 @@ BLOCK_BYTES = 4 << 20
 SLOT_BITS = 27
 #: Slots are added up in ranges of this many bits, one range at a time.
 RANGE_BITS = 20
+#: Ranges of first words; there are more where the input fills more partitions.
+MIN_RANGES = 64
 
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -125,72 +127,86 @@ def marked_runs(slot_bits: np.ndarray, words: np.ndarray, pairs: np.ndarray) ->
     return np.where(marked(words), length, 0)
 
 
-def shard_sequences(slot_bits: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Distinct runs of marked pairs with their counts.  A row whose phrase is
-    empty counts all words of a language."""
+def shard_sequences(slot_bits: bytes, ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sorted marked words and runs of marked pairs with their counts.
+
+    Each shard gives a row per language and range of first words; its phrases
+    are joined by line ends, which no phrase holds.  The empty phrase of range
+    0 counts all words of the language."""
     bits = np.frombuffer(slot_bits, np.uint8)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language, data, begin, end, words, pairs in read_words(batch):
                 length = marked_runs(bits, words, pairs)
-                at = np.flatnonzero(length)
-                start, stop = begin[at], end[at + length[at] - 1]
+                single, run = np.flatnonzero(length), np.flatnonzero(length > 1)
+                start = np.concatenate([begin[single], begin[run]])
+                stop = np.concatenate([end[single], end[run + length[run] - 1]])
+                place = np.concatenate([words[single], pairs[run]]) % ranges
                 (hashes,) = range_hashes(data, start, stop)
                 _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
                 raw = data.tobytes().lower()
-                found = [b" ".join(raw[a:b].split()) for a, b in zip(start[first].tolist(), stop[first].tolist())]
+                found: dict[int, list[tuple[bytes, int]]] = {0: [(b"", len(begin))]}
+                for number, a, b, n in zip(*[x.tolist() for x in (place[first], start[first], stop[first], counts)]):
+                    found.setdefault(number, []).append((b" ".join(raw[a:b].split()), n))
+                rows = [(number, language, *zip(*sorted(sequences))) for number, sequences in found.items()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * (len(found) + 1)), pa.array([b"", *found], pa.binary()).cast(pa.string()),
-                     pa.array([len(begin), *counts.tolist()], pa.int64())],
-                    names=["lang", "phrase", "n"])
+                    [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows]),
+                     pa.array([b"\n".join(r[2]) for r in rows], pa.binary()),
+                     pa.array([np.array(r[3], np.int64).tobytes() for r in rows], pa.binary())],
+                    names=["range", "lang", "phrases", "counts"])
 
     return collect
 
 
-def build_states(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """States of the automaton of sorted sequences, as (lang, phrase, n).
+def heavy_states(sequences: dict[str, int], least: int) -> Iterator[tuple[str, int]]:
+    """Phrases of at least ``least`` occurrences, from an acyclic automaton
+    that is built from the sorted sequences.
+
+    ``path`` holds the open states, each a word and the weight of all sequences
+    through it.  A state closes when a sequence leaves it.  Single words are
+    sequences of their own, so a run doesn't count for its first word."""
+    path: list[list] = []
+    for phrase in [*sorted(sequences, key=lambda p: p.split(" ")), None]:
+        words = [] if phrase is None else phrase.split(" ")
+        depth = 0
+        while depth < min(len(path), len(words)) and path[depth][0] == words[depth]:
+            depth += 1
+        while len(path) > depth:
+            if path[-1][1] >= least:
+                yield " ".join([word for word, _ in path]), path[-1][1]
+            path.pop()
+        path += [[word, 0] for word in words[depth:]]
+        for state in path[min(len(words) - 1, 1) :]:
+            state[1] += sequences[phrase]
 
-    ``path`` holds the open states: a word, the weight so far, and whether the
-    range began with it.  States lighter than ``least`` are dropped when they
-    close, but for those on the first and last path: other ranges may share them."""
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path: list[list] = []
-        language = None
+def unite_shards(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add up the sequences of all shards, one range and language after the
+    other, and give the states that reach ``least`` as (lang, phrase, n)."""
 
-        def close(depth: int, closed: list[tuple], last: bool = False) -> None:
-            while len(path) > depth:
-                word, weight, first = path[-1]
-                if weight >= least or first or last:
-                    closed.append((language, " ".join([w for w, _, _ in path]), weight))
-                path.pop()
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, sequences = None, {}
+
+        def result() -> pa.RecordBatch:
+            total = [("", sequences.pop(""))] if "" in sequences else []
+            phrases, counts = zip(*total, *heavy_states(sequences, least)) if total or sequences else ((), ())
+            return pa.RecordBatch.from_arrays(
+                [pa.array([current[1]] * len(phrases), pa.string()), pa.array(phrases, pa.string()), pa.array(counts, pa.int64())],
+                names=["lang", "phrase", "n"])
 
         for batch in batches:
-            closed: list[tuple] = []
-            for lang, phrase, n in zip(*[c.to_pylist() for c in batch.columns]):
-                words = phrase.split(" ")
-                depth = 0
-                if lang == language:
-                    while depth < min(len(path), len(words)) and path[depth][0] == words[depth]:
-                        depth += 1
-                close(depth, closed)
-                for state in path:
-                    state[1] += n
-                path += [[word, n, language is None] for word in words[depth:]]
-                language = lang
-            yield _states(closed)
-        closed = []
-        close(0, closed, last=True)
-        yield _states(closed)
-
-    return build
-
-
-def _states(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else ((), (), ())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))], names=["lang", "phrase", "n"])
+            for number, language, phrases, counts in zip(*[c.to_pylist() for c in batch.columns]):
+                if (number, language) != current:
+                    if current:
+                        yield result()
+                    current, sequences = (number, language), {}
+                for phrase, n in zip(phrases.decode().split("\n"), np.frombuffer(counts, np.int64).tolist()):
+                    sequences[phrase] = sequences.get(phrase, 0) + n
+        if current:
+            yield result()
+
+    return unite
 
 
 def count_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
@@ -203,12 +219,11 @@ def count_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     slot_bits = bytearray(size << (SLOT_BITS - RANGE_BITS))
     for number, bits in marks.collect():
         slot_bits[number * size : (number + 1) * size] = bits
-    sequences = texts.mapInArrow(shard_sequences(bytes(slot_bits)), "lang string, phrase string, n long").groupBy(
-        "lang", "phrase").agg(F.sum("n").alias("n")).checkpoint()
-    order = ["lang", F.concat("phrase", F.lit(" "))]  # the space keeps equal beginnings together
-    states = sequences.where("phrase != ''").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        build_states(least), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return states.where(F.col("n") >= least).checkpoint(), sequences.where("phrase = ''").select("lang", "n")
+    ranges = max(MIN_RANGES, 4 * range_partitions(texts))
+    shards = texts.mapInArrow(shard_sequences(bytes(slot_bits), ranges), "range long, lang string, phrases binary, counts binary")
+    states = shards.repartition("range").sortWithinPartitions("range", "lang").mapInArrow(
+        unite_shards(least), "lang string, phrase string, n long").checkpoint()
+    return states.where("phrase != ''"), states.where("phrase = ''").select("lang", "n")
 
 
 def _key(phrase: str | F.Column) -> F.Column:
