@@ -72,9 +72,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def byte_setting(spark: SparkSession, name: str, default: str) -> int:
-    """A size setting in bytes; it may carry a unit, as in ``16m``."""
-    return int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
-        str(spark.conf.get(name, default))))
+    """A size setting in bytes; it may carry a unit, as in ``16m``, and a sign."""
+    value = str(spark.conf.get(name, default))
+    to_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return -int(to_bytes(value[1:])) if value.startswith("-") else int(to_bytes(value))
 
 
 def broadcast_row_limit(spark: SparkSession) -> int:

@@ -91,7 +91,7 @@ def test_size_settings_may_carry_a_unit(spark):
 
     name, before = "spark.sql.autoBroadcastJoinThreshold", spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
-        for value, size in (("16m", 16 << 20), ("1024", 1024), ("-1", -1), ("3kb", 3072)):
+        for value, size in (("16m", 16 << 20), ("1024", 1024), ("-1", -1), ("3kb", 3 << 10)):
             spark.conf.set(name, value)
             assert byte_setting(spark, name, "0") == size
             assert broadcast_row_limit(spark) == max(size, 0) // 48
