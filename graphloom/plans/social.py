@@ -17,6 +17,7 @@ from graphloom.functions.columns import col, cypher_type, spark_type_name
 from graphloom.model import CsrGraph, PropertyGraph
 from graphloom.operators.csr import dense_ids, edge_entries, graph_metadata, to_csr
 from graphloom.operators.decode import check_invariants, expand_csr, from_csr, verify_offsets
+from graphloom.operators.erase import erase_nodes, stored_degrees
 from graphloom.operators.quality import edge_checks, hub_skew, node_checks, valid_edges
 from graphloom.session import new_run_dir
 from graphloom.sinks.csr_writer import SIDECAR, existing_tables, write_csr
@@ -128,10 +129,25 @@ def rerun_social_conversion(spark: SparkSession, folder: str, out_dir: str, over
     return stored_table_counts(spark, out_dir, SOCIAL_PREFIX)
 
 
+def erase_accounts_from_csr(spark: SparkSession, folder: str, min_age: int = 18) -> DataFrame:
+    """Store the social CSR, then erase the accounts below ``min_age`` from it.
+
+    One row per remaining account with its stored outgoing entries per edge
+    type.  Accounts of unknown age stay."""
+    out_dir, _, _ = convert(spark, social_graph(spark, folder), True, SOCIAL_PREFIX, run_name="erase")
+    erase_nodes(spark, out_dir, SOCIAL_PREFIX, "account", F.col("age") < min_age)
+    store = read_csr(spark, out_dir, SOCIAL_PREFIX, node_rows=False)
+    return stored_degrees(store, "account").select(
+        "csr_index", F.col("original_node_id").alias("id"), "follows", "lives_in", "attended")
+
+
 def csr_to_follows_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the follows part of the social CSR, read it back, check the node
-    offsets, and rebuild the edges with original account ids and properties."""
-    out_dir, _, _ = convert(spark, part_of(social_graph(spark, folder), ["follows"]), True, SOCIAL_PREFIX)
+    """Store the social CSR with all node tables but only the follows, read it
+    back, check the offsets of every node type, and rebuild the edges with
+    original account ids and properties."""
+    graph = social_graph(spark, folder)
+    graph = replace(graph, edges={"follows": graph.edges["follows"]})
+    out_dir, _, _ = convert(spark, graph, True, SOCIAL_PREFIX)
     nodes = read_csr(spark, out_dir, SOCIAL_PREFIX, edge_types=[])
     report = verify_offsets(spark, nodes).where(F.col("status") != "holds").collect()
     if report:

@@ -8,7 +8,7 @@ Layout under ``out_dir`` (``P`` is the prefix):
 * ``P_indptr_<edge type>``: ptr, N(source type) + 1 rows
 * ``P_indices_<edge type>``: target, then the edge properties
 * ``P_metadata``: n_nodes, n_edges, directed
-* ``schema.cypher``
+* ``schema.cypher``, with the statements of every graph in the folder
 
 Row order is data, so every table is written from a frame that is
 range-partitioned by position: part ``k`` holds the rows before part
@@ -109,6 +109,13 @@ def sidecar_text(csr: CsrGraph, out_dir: str, prefix: str) -> str:
     return "\n".join(lines) + "\n"
 
 
+def split_statements(text: str, prefix: str) -> tuple[list[str], list[str]]:
+    """Lines of a sidecar that declare the graph ``prefix``, and all others."""
+    own = re.compile(r".*\(storage = '[^']*/" + re.escape(prefix) + r"'\);")
+    lines = [line for line in text.splitlines() if line]
+    return [x for x in lines if own.fullmatch(x)], [x for x in lines if not own.fullmatch(x)]
+
+
 def existing_tables(spark: SparkSession, out_dir: str, prefix: str) -> list[str]:
     """Files of the CSR tables of ``prefix``; a longer prefix that starts the
     same (``social_u`` beside ``social``) is another graph."""
@@ -126,22 +133,26 @@ def write_csr(
     """Publish every table of ``csr`` under ``out_dir`` and the sidecar.
 
     Without ``overwrite`` an output folder that already holds tables of the
-    prefix (or a sidecar) is refused before anything is written.  With it,
-    the folder ends up with exactly the tables of this build, whichever run
-    wrote the old ones; tables that the library did not write are refused
+    prefix is refused before anything is written.  With it, the graph of that
+    prefix ends up with exactly the tables of this build, whichever run wrote
+    the old ones, and forgets the batches merged into them.  Other graphs in
+    the folder stay.  Tables that the library did not write are refused
     before anything is written (see :mod:`graphloom.sinks.swap`).
     Returns (table, rows) per table; the counts are those the build
     established (node counts, pointer lengths, entry totals).
     """
     spark = _session(csr)
     out_dir = out_dir.rstrip("/")
-    if not overwrite and (existing_tables(spark, out_dir, prefix) or fs.exists(spark, f"{out_dir}/{SIDECAR}")):
+    if not overwrite and existing_tables(spark, out_dir, prefix):
         raise FileExistsError(
             f"{out_dir} already holds tables of prefix {prefix}; pass overwrite=True to replace them"
         )
     finish_swaps(spark, out_dir)
     stale = existing_tables(spark, out_dir, prefix)
     refuse_foreign(spark, out_dir, [*stale, SIDECAR])
+    others = []
+    if fs.exists(spark, f"{out_dir}/{SIDECAR}"):
+        others = split_statements(fs.read_text(spark, f"{out_dir}/{SIDECAR}"), prefix)[1]
     staging = new_staging(spark, out_dir)
     counts = {}
     for name, df, rows in _frames(csr, prefix):
@@ -149,8 +160,11 @@ def write_csr(
         counts[name] = rows
     graph_metadata(csr).coalesce(1).write.parquet(f"{staging}/{prefix}_metadata.parquet")
     counts[f"{prefix}_metadata"] = 1
-    fs.write_bytes(spark, f"{staging}/{SIDECAR}", sidecar_text(csr, out_dir, prefix).encode("utf-8"))
-    publish(spark, out_dir, staging, retired=stale)
+    text = "".join(f"{line}\n" for line in others) + sidecar_text(csr, out_dir, prefix)
+    fs.write_bytes(spark, f"{staging}/{SIDECAR}", text.encode("utf-8"))
+    pointers = f"{prefix}_indptr_"
+    merged = [f"_commits/{prefix}_{n[len(pointers):-len('.parquet')]}" for n in stale if n.startswith(pointers)]
+    publish(spark, out_dir, staging, retired=stale + merged)
     return sorted(counts.items())
 
 

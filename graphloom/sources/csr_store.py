@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from graphloom import fs
 from graphloom.functions.ordering import MAX_SMALL_TABLE_ROWS
-from graphloom.sources.schema_catalog import declarations, endpoint_map, read_schema_file
-from graphloom.sinks.csr_writer import SIDECAR
+from graphloom.sources.schema_catalog import declarations, endpoint_map
+from graphloom.sinks.csr_writer import SIDECAR, split_statements
 
 log = logging.getLogger(__name__)
 
@@ -124,7 +124,9 @@ def read_csr(
     declared: dict[str, tuple[str, str]] = {}
     sidecar = f"{folder}/{SIDECAR}"
     if fs.exists(spark, sidecar):
-        declared = endpoint_map(declarations(read_schema_file(spark, sidecar)))
+        text = fs.read_text(spark, sidecar)
+        own = "\n".join(split_statements(text, prefix)[0]) or text
+        declared = endpoint_map(declarations(spark.createDataFrame([(sidecar, own)], "path string, content string")))
     if endpoints:
         declared.update({k.lower(): (v[0].lower(), v[1].lower()) for k, v in endpoints.items()})
     wanted_nodes = None

@@ -52,13 +52,6 @@ def relationship_catalog(spark: SparkSession, schema_files: DataFrame) -> DataFr
     return declarations(schema_files)
 
 
-def read_schema_file(spark: SparkSession, path: str) -> DataFrame:
-    """A schema file on storage as a one-row (path, content) frame."""
-    return spark.read.text(path, wholetext=True).select(
-        F.lit(path).alias("path"), F.col("value").alias("content")
-    )
-
-
 def endpoint_map(decls: DataFrame) -> dict[str, tuple[str, str]]:
     """Declarations of one file as {edge: (from_type, to_type)}; the result
     is one row per declared relationship, so it is small."""
