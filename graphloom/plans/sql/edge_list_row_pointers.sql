@@ -13,6 +13,6 @@ nodes AS (SELECT file, x, row_number() OVER (PARTITION BY file ORDER BY x) - 1 A
           FROM (SELECT DISTINCT file, x FROM (SELECT file, a AS x FROM e UNION ALL SELECT file, b FROM e))),
 ends AS (SELECT file, a AS x FROM e WHERE a <> b UNION ALL SELECT file, b FROM e WHERE a <> b),
 d AS (SELECT n.file, n.ix + 1 AS pos, count(*) AS k FROM ends JOIN nodes n USING (file, x) GROUP BY n.file, n.ix),
-r AS (SELECT file, ix + 1 AS pos FROM nodes UNION ALL SELECT DISTINCT file, 0 FROM nodes)
+r AS (SELECT file, ix + 1 AS pos FROM nodes UNION ALL SELECT DISTINCT file, 0 FROM edge_list_lines)
 SELECT r.file, r.pos, CAST(sum(coalesce(d.k, 0)) OVER (PARTITION BY r.file ORDER BY r.pos) AS BIGINT) AS ptr
 FROM r LEFT JOIN d USING (file, pos)

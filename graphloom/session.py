@@ -12,7 +12,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from graphloom import fs
 
@@ -67,6 +67,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` from a table written under the output root, for loops.
+
+    A checkpoint keeps the size that its plan was estimated at.  In a loop of
+    joins that estimate is multiplied in every round, until planning stalls on
+    numbers of millions of digits.  A written table has the size of its files."""
+    path = new_run_dir(df.sparkSession, "round") + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 

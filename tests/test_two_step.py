@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 from graphloom.operators import two_step
+from graphloom.operators.strong_components import strong_components
 
 
 def test_blocks_of_a_graph_with_a_hub(spark, monkeypatch):
@@ -39,3 +40,16 @@ def test_blocks_of_a_graph_with_a_hub(spark, monkeypatch):
     triangles = {r.node: r.triangles for r in two_step.triangles(links).collect()}
     counts = {a: sum(c in near[b] for b, c in combinations(near[a], 2)) for a in near}
     assert triangles == {a: n for a, n in counts.items() if n}
+
+
+def test_strong_components_of_rings_and_chains(spark):
+    rings = [(i, i // 10 * 10 + (i + 1) % 10) for i in range(50)]  # five rings of ten
+    chain = [(i + 1, i) for i in range(100, 112)]
+    between = [(3, 15), (18, 27), (15, 100), (45, 12), (22, 41)]  # the last three join rings 1, 2 and 4
+    back = [(112, 113), (113, 112)]
+    arcs = spark.createDataFrame(rings + chain + between + back, "src long, dst long").repartition(6)
+    groups = {}
+    for r in strong_components(arcs).collect():
+        groups.setdefault(r.component, set()).add(r.node)
+    want = [set(range(10)), set(range(10, 30)) | set(range(40, 50)), set(range(30, 40)), {112, 113}]
+    assert sorted(map(sorted, (g for g in groups.values() if len(g) > 1))) == sorted(map(sorted, want))
