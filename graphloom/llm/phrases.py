@@ -189,11 +189,11 @@ def unite_shards(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         current, sequences = None, {}
 
         def result() -> pa.RecordBatch:
-            total = [("", sequences.pop(""))] if "" in sequences else []
-            phrases, counts = zip(*total, *heavy_states(sequences, least)) if total or sequences else ((), ())
+            rows = [("", sequences.pop(""))] if "" in sequences else []
+            rows += heavy_states(sequences, least)
             return pa.RecordBatch.from_arrays(
-                [pa.array([current[1]] * len(phrases), pa.string()), pa.array(phrases, pa.string()), pa.array(counts, pa.int64())],
-                names=["lang", "phrase", "n"])
+                [pa.array([current[1]] * len(rows), pa.string()), pa.array([r[0] for r in rows], pa.string()),
+                 pa.array([r[1] for r in rows], pa.int64())], names=["lang", "phrase", "n"])
 
         for batch in batches:
             for number, language, phrases, counts in zip(*[c.to_pylist() for c in batch.columns]):

@@ -6,7 +6,10 @@ import random
 import re
 from collections import Counter
 
-from graphloom.llm.phrases import collocations
+import numpy as np
+import pyarrow as pa
+
+from graphloom.llm.phrases import collocations, unite_shards
 
 
 def expected(rows, least, top):
@@ -48,5 +51,13 @@ def test_phrases_match_plain_counts(spark):
     assert any(r[2] == "in new york city hall" for r in got)
 
 
+def test_ranges_without_a_frequent_phrase():
+    counts = np.array([2, 1], np.int64).tobytes()
+    batch = pa.RecordBatch.from_pydict({"range": [3, 3], "lang": ["en", "en"], "phrases": [b"a\nb c", b"a\nb d"], "counts": [counts] * 2})
+    assert [b.to_pylist() for b in unite_shards(5)(iter([batch]))] == [[]]
+    assert [b.to_pylist() for b in unite_shards(2)(iter([batch]))] == [[
+        {"lang": "en", "phrase": "a", "n": 4}]]  # words count by themselves only, not at the start of a run
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
