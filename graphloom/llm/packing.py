@@ -65,7 +65,8 @@ class WordEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.whole = Tokenizer.from_str(vocabulary)
-        self.whole.encode_special_tokens = True
+        self.whole.encode_special_tokens = True  # words are never special, see ``texts``
+        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values() if t.special]
         self.model = self.whole.model
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         #: How the vocabulary spells letters beyond ASCII.
@@ -116,7 +117,22 @@ class WordEncoder:
         ends = np.concatenate([[0], np.cumsum(taken)])
         source = np.repeat(firsts[index] - ends[:-1], taken) + np.arange(ends[-1])
         flat = np.frombuffer(b"".join(ids), np.uint32)
-        return flat[source], ends[starts - starts[0]]
+        return self._with_special(column, flat[source], ends[starts - starts[0]])
+
+    def _with_special(self, column: pa.Array, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same, but texts that hold a special token's name are encoded
+        whole, since the name has an id of its own wherever it stands."""
+        named = np.zeros(len(column), bool)
+        for name in self.special:
+            named |= pc.fill_null(pc.match_substring(column, name), False).to_numpy(zero_copy_only=False)
+        if not named.any():
+            return ids, starts
+        parts = np.split(ids, starts[1:-1])
+        self.whole.encode_special_tokens = False
+        for row in np.flatnonzero(named):
+            parts[row] = np.array(self.whole.encode(column[row].as_py(), add_special_tokens=False).ids, np.uint32)
+        self.whole.encode_special_tokens = True
+        return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
 
 def _strings(words: pa.Array) -> list[str]:

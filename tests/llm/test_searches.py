@@ -7,16 +7,18 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from graphloom.llm import neighbours, packing, tool_calls, top_k
 
 
 def test_pieces_tile_documents_and_sequences(spark):
     vocabulary = packing.read_vocabulary()
-    texts = [None, "", "It's 42 naïve CAFÉS, ÀÉ don't!", "word " * 9000, "日本語 ß ﬁ İx", "a\x1cb c é"] + [f"text {i} " * (i % 90) for i in range(300)]
+    texts = [None, "", "It's 42 naïve CAFÉS, ÀÉ don't!", "word " * 9000, "so <|endoftext|> on", "日本語 ß ﬁ İx", "a\x1cb c é"] + [f"text {i} " * (i % 90) for i in range(300)]
     rows = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3), vocabulary).collect()
-    whole = packing.WordEncoder(vocabulary).whole
+    whole = Tokenizer.from_str(vocabulary)
     ids = [whole.encode(t or "", add_special_tokens=False).ids + [packing.END_ID] for t in texts]
     by_doc, by_sequence = {}, {}
     for r in rows:
@@ -104,3 +106,13 @@ def test_tool_calls(spark):
 
 def test_vocabulary_is_a_parameter():
     assert packing.read_vocabulary(os.environ["TOKENIZER_DIR"]).startswith("{")
+
+
+def test_ids_are_those_of_the_plain_tokenizer():
+    vocabulary = packing.read_vocabulary()
+    plain = Tokenizer.from_str(vocabulary)
+    # Texts made up for the test, some with names of special tokens.
+    texts = ["end <|endoftext|> here", "", "a<|startoftext|>b It's", "<|ENDOFTEXT|>", "Été 12!", "<|endoftext|>", "plain words"]
+    ids, starts = packing.WordEncoder(vocabulary).texts(pa.array(texts))
+    got = [ids[a:b].tolist() for a, b in zip(starts, starts[1:])]
+    assert got == [plain.encode(t, add_special_tokens=False).ids for t in texts]
