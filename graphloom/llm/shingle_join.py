@@ -80,7 +80,7 @@ def spare(size: int | np.ndarray) -> int | np.ndarray:
     return 1 + size // 16
 
 
-def _map_sets(docs: DataFrame, emit, schema: str, extra: list[str]) -> DataFrame:  # noqa: ANN001
+def _map_sets(docs: DataFrame, emit, schema: str, extra: list[str]) -> DataFrame:
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
