@@ -71,15 +71,19 @@ def weak_parts(text: str, base: list[Span]) -> list[tuple[int, str, int, int]]:
 
 
 def near(start: np.ndarray, end: np.ndarray, others: tuple[np.ndarray, np.ndarray], scope: int) -> np.ndarray:
-    """Whether some other interval begins within ``scope`` of each interval.
-    All intervals lie on one axis; ``others`` need not be sorted."""
-    begins = np.sort(others[0])
-    first = np.searchsorted(begins, start - scope)
-    return first < np.searchsorted(begins, end + scope, side="right")
+    """Whether some other interval lies within ``scope`` of each interval,
+    measured between the edges that face each other.  Intervals that overlap
+    share characters, so they are no partners.  All lie on one axis; ``others``
+    need not be sorted."""
+    begins, ends = np.sort(others[0]), np.sort(others[1])
+    after = np.searchsorted(begins, end) < np.searchsorted(begins, end + scope, side="right")
+    before = np.searchsorted(ends, start - scope) < np.searchsorted(ends, start, side="right")
+    return after | before
 
 
 def linked(parts: list[tuple[int, int, str, int, int]], scope: int) -> list[tuple[int, Span]]:
-    """(text, span) of the weak parts whose complement is in scope.
+    """(text, span) of the weak parts whose complement is in scope: identifiers
+    and secrets near each other, and endpoints near both parts of such a pair.
 
     ``parts`` holds (text, role, kind, start, end).  Texts are laid out one
     after another with gaps wider than a scope."""
@@ -88,9 +92,13 @@ def linked(parts: list[tuple[int, int, str, int, int]], scope: int) -> list[tupl
     text, role, start, end = (np.array([p[i] for p in parts], np.int64) for i in (0, 1, 3, 4))
     reach = int(end.max()) + 2 * scope + 1
     low, high = start + text * reach, end + text * reach
-    by = [(low[role == r], high[role == r]) for r in range(3)]
-    counts = np.where(role == 0, near(low, high, by[1], scope), near(low, high, by[0], scope))
-    counts &= (role != 2) | near(low, high, by[1], scope)
+    identifier, secret = role == 0, role == 1
+    counts = np.zeros(len(parts), bool)
+    counts[identifier] = near(low[identifier], high[identifier], (low[secret], high[secret]), scope)
+    counts[secret] = near(low[secret], high[secret], (low[identifier], high[identifier]), scope)
+    endpoint = role == 2
+    counts[endpoint] = np.logical_and(*[
+        near(low[endpoint], high[endpoint], (low[part & counts], high[part & counts]), scope) for part in (identifier, secret)])
     return [(p[0], p[2:]) for p, yes in zip(parts, counts, strict=True) if yes and p[2] not in BASE_KINDS]
 
 
