@@ -69,30 +69,46 @@ def test_verify_offsets_reports_swaps_and_gaps(spark):
     assert rows["p_nodes_b"][0] == "length_mismatch"
 
 
-def test_binary_plain_golden(spark, out_dir):
-    nodes = spark.createDataFrame([(i,) for i in range(5)], "id long")
-    edges = spark.createDataFrame([(0, 1), (1, 2), (2, 3), (3, 4), (4, 0), (1, 3)], "source long, target long")
-    info = ex.write_binary(nodes, edges, f"{out_dir}/g.bin")
+def u32(*values):
+    return struct.pack(f"<{len(values)}I", *values)
+
+
+def text(value):
+    return u32(len(value.encode())) + value.encode()
+
+
+def test_binary_file_of_plain_graph(spark, out_dir):
+    """A star around node 900 with a doubled arc, ids far apart and out of order."""
+    ids = [900, 17, 4_000_000_000, 256]
+    pairs = [(900, 256), (17, 900), (900, 4_000_000_000), (900, 256), (900, 17)]
+    nodes = spark.createDataFrame([(i,) for i in ids], "id long")
+    edges = spark.createDataFrame(pairs, "source long, target long").repartition(3)
+    info = ex.write_binary(nodes, edges, f"{out_dir}/star.bin")
     data = open(info["path"].replace("file:", ""), "rb").read()
-    assert len(data) == 88
-    assert data[:20].hex() == "534e4150" "01000000" "05000000" "06000000" "01000000"
-    pairs = struct.unpack("<12I", data[40:])
-    assert pairs[4:6] == (1, 3)
-
-
-def test_binary_attributed_golden_even_when_shuffled(spark, out_dir):
-    nodes = spark.createDataFrame([(2, "end", 3.0), (0, "start", 1.0), (1, "middle", 2.5)],
-                                  "id long, label string, weight double")
-    edges = spark.createDataFrame([(2, 0, 2.0, "strong"), (0, 1, 1.2, "strong"), (1, 2, 0.8, "weak")],
-                                  "source long, target long, weight double, type string")
-    info = ex.write_binary(nodes, edges, f"{out_dir}/a.bin", node_attributes=["label", "weight"],
-                           edge_attributes=["type", "weight"])
+    header = ex.MAGIC + u32(ex.VERSION, len(ids), len(pairs), 1)
+    assert data == header + u32(*sorted(ids)) + u32(*[v for p in sorted(pairs) for v in p])
+
+
+def test_binary_file_keeps_attributes_with_their_rows(spark, out_dir):
+    """Ports and ferries, made up for the test; attributes stand in order of
+    their names and follow the sorted rows."""
+    ports = [(31, "Årø", 0.25), (8, "", -3.5), (19, "Nørre Havn", 1024.0), (2, "Ü", 0.0)]
+    ferries = [(31, 2, "night"), (2, 31, "day"), (19, 8, "día"), (8, 19, ""), (2, 8, "day")]
+    nodes = spark.createDataFrame(ports, "id long, port string, depth double").repartition(3)
+    edges = spark.createDataFrame(ferries, "source long, target long, sails string").repartition(2)
+    info = ex.write_binary(nodes, edges, f"{out_dir}/ports.bin", node_attributes=["port", "depth"], edge_attributes=["sails"])
     data = open(info["path"].replace("file:", ""), "rb").read()
-    assert len(data) == 179
-    assert struct.unpack("<I", data[16:20])[0] == 7
-    tail = data[117 + 22:]
-    assert tail[:4] == struct.pack("<I", 6) and tail[4:10] == b"strong"
-    assert struct.unpack("<f", tail[10:14])[0] == pytest.approx(1.2, rel=1e-6)
+    rest = data[len(ex.MAGIC) + 16:]
+    sections = [
+        u32(*[p[0] for p in sorted(ports)]),
+        u32(2) + text("depth") + text("port"),
+        b"".join(struct.pack("<f", depth) + text(name) for _, name, depth in sorted(ports)),
+        b"".join(u32(s, t) for s, t, _ in sorted(ferries)),
+        u32(1) + text("sails"),
+        b"".join(text(sails) for _, _, sails in sorted(ferries)),
+    ]
+    assert data[len(ex.MAGIC):len(ex.MAGIC) + 16] == u32(ex.VERSION, 4, 5, 7)
+    assert rest == b"".join(sections)
 
 
 def test_csv_quoting_and_line_ends(spark, out_dir):

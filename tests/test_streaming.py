@@ -9,6 +9,7 @@ from collections import Counter
 from graphloom import fs
 from graphloom.streaming.daily import DailyWatermarkCounter, run_daily
 from graphloom.streaming.dedup import deduplicate, run_to_files
+from graphloom.streaming.sessions import SessionStore, run_sessions
 
 SCHEMA = "source long, target long, created_at timestamp_ntz, ingested_at timestamp_ntz"
 
@@ -78,3 +79,37 @@ def test_dedup_keeps_rows_that_arrive_long_after_later_ones(spark, out_dir):
         run_to_files(deduplicate(stream), f"{out_dir}/sink", f"{out_dir}/chk", f"dedup_late_{k}")
     got = Counter(tuple(r) for r in spark.read.parquet(f"{out_dir}/sink").collect())
     assert got == Counter(set(r for b in BATCHES for r in b))
+
+
+def expected_sessions(rows, gap):
+    out = []
+    for key in {r[0] for r in rows if None not in r[:3]}:
+        mine = sorted(r[1:3][::-1] for r in rows if r[0] == key and None not in r[:3])
+        groups = [[mine[0]]]
+        for before, row in zip(mine, mine[1:]):
+            if row[0] - before[0] > gap:
+                groups.append([])
+            groups[-1].append(row)
+        out += [(key, g[0][0], g[-1][0], len(g), len({m for _, m in g})) for g in groups]
+    return sorted(out)
+
+
+def test_sessions_do_not_depend_on_arrival(spark, out_dir):
+    """Late rows join sessions, a pause of just the gap doesn't end one, and a
+    batch that is stored twice counts once."""
+    moment = dt.timedelta(microseconds=1)
+    # made up for the test: (key, member, time, arrival)
+    rows = [[(1, 2, T(5), None), (1, 2, T(7), None), (2, 3, T(0), None), (2, 3, T(1), None), (3, 4, T(0, 23), None), (3, 5, T(1, 23) + moment, None)],
+            [(1, 9, T(6), None), (1, 2, T(5), None), (None, 2, T(5), None), (4, None, T(5), None), (5, 1, T(-400, 7), None)],
+            [(3, 4, T(30), None), (2, 8, T(-1), None), (1, 7, T(8, 1), None)]]
+    store = SessionStore(f"{out_dir}/store", "source", "target", "created_at")
+    landing = land(spark, out_dir, rows[:2])
+    for k in range(2):
+        stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+        run_sessions(stream, store, f"{out_dir}/chk", f"sessions_{k}")
+        if k == 0:
+            land(spark, out_dir + "/more", rows[2:])
+            fs.rename(spark, f"{out_dir}/more/landing/c0.parquet", f"{landing}/c2.parquet")
+    store(spark.read.schema(SCHEMA).parquet(f"{landing}/c2.parquet"), 2)
+    got = sorted(tuple(r) for r in store.sessions(spark).collect())
+    assert got == expected_sessions([r for b in rows for r in b], dt.timedelta(days=1))
