@@ -121,14 +121,21 @@ def write_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def export_all(spark: SparkSession, nodes: DataFrame, edges: DataFrame, binary_nodes: DataFrame,
-               binary_edges: DataFrame, folder: str, prefix: str) -> DataFrame:
+def export_all(spark: SparkSession, nodes: DataFrame, edges: DataFrame, folder: str, prefix: str,
+               binary_loops: bool = False) -> DataFrame:
     """Write one graph in all five formats under ``folder``/``prefix``.
 
-    The inputs are pinned once with a reliable checkpoint, so the five
-    writers read them once between them."""
+    The inputs are pinned once with a reliable checkpoint, so all writers
+    together read them once.  The bulk-load bundle gets the edges as they are,
+    since it sets aside rejected rows unchanged.  The binary file holds dense
+    ids; it leaves out loops unless ``binary_loops`` is set."""
     nodes = nodes.checkpoint(eager=True)
-    edges = edges.checkpoint(eager=True)
+    all_edges = edges.checkpoint(eager=True)
+    ids = dense_ids(nodes.select(nodes.columns[0]))
+    entries = encode_edges(all_edges if binary_loops else drop_self_loops(all_edges), ids, ids, [])
+    binary_nodes = ids.mapping.select(F.col("csr_index").alias("id"))
+    binary_edges = entries.select(F.col("csr_source").alias("source"), F.col("csr_target").alias("target"))
+    nodes, edges = ex.export_projection(nodes, all_edges)
     n_nodes = nodes.count()
     rows = []
     csv_paths = ex.write_csv(nodes, edges, folder, prefix)
@@ -143,16 +150,15 @@ def export_all(spark: SparkSession, nodes: DataFrame, edges: DataFrame, binary_n
 
     _, _, bn, be, _ = struct.unpack("<4sIIII", info["header"])
     rows.append(("binary", bn, be))
-    bulk = ex.write_bulk_load(nodes, edges, f"{folder}/{prefix}_bulk")
+    bulk = ex.write_bulk_load(nodes, all_edges, f"{folder}/{prefix}_bulk")
     rows.append(("bulk_load", spark.read.parquet(bulk["nodes"]).count(), spark.read.parquet(bulk["edges"]).count()))
     return spark.createDataFrame(rows, "format string, node_rows long, edge_rows long")
 
 
 def export_all_formats(spark: SparkSession, folder: str) -> DataFrame:
     """The account graph in all five formats under prefix ``accounts``."""
-    nodes, edges = ex.export_projection(accounts(spark, folder), follows(spark, folder))
-    _, bnodes, bedges = _dense_follows(spark, folder)
-    return export_all(spark, nodes, edges, bnodes, bedges, new_run_dir(spark, "export"), "accounts")
+    return export_all(spark, accounts(spark, folder).select("id", "club"), follows(spark, folder),
+                      new_run_dir(spark, "export"), "accounts")
 
 
 def generate_sample_graph(spark: SparkSession, folder: str, graph_type: str = "kronecker",
@@ -170,11 +176,7 @@ def generate_sample_graph(spark: SparkSession, folder: str, graph_type: str = "k
         edges = relabel_edges(edges, relabel, ids.count)
         nodes = relabel.select(F.col("new_id").alias("id"))
         label += "_random"
-    bn = dense_ids(nodes)
-    bedges = encode_edges(edges, bn, bn, []).select(F.col("csr_source").alias("source"),
-                                                     F.col("csr_target").alias("target"))
-    bnodes = bn.mapping.select(F.col("csr_index").alias("id"))
-    return export_all(spark, nodes, edges, bnodes, bedges, new_run_dir(spark, "sample"), label)
+    return export_all(spark, nodes, edges, new_run_dir(spark, "sample"), label, binary_loops=True)
 
 
 def randomize_ids(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:

@@ -13,6 +13,7 @@ from graphloom import fs
 from graphloom.operators.csr import to_csr
 from graphloom.operators.decode import check_invariants, from_csr, verify_offsets
 from graphloom.operators.incremental import merge_edges
+from graphloom.plans import exports
 from graphloom.sinks import export as ex
 from graphloom.sinks.csr_writer import write_csr
 from graphloom.sources.csr_store import StoredCsr, read_csr, read_with_positions
@@ -111,6 +112,17 @@ def test_binary_file_keeps_attributes_with_their_rows(spark, out_dir):
     assert rest == b"".join(sections)
 
 
+def test_all_formats_set_rejected_rows_aside_unchanged(spark, out_dir):
+    """Made-up edges: a good one, a loop, an unknown end and a missing one."""
+    nodes = spark.createDataFrame([(5, "a"), (70, None)], "id long, club string")
+    rows = [(5, 70, "app"), (70, 70, None), (5, 6, "web"), (None, 5, "app")]
+    edges = spark.createDataFrame(rows, "source long, target long, channel string")
+    counts = {r.format: (r.node_rows, r.edge_rows) for r in exports.export_all(spark, nodes, edges, out_dir, "t").collect()}
+    assert counts == {"csv": (2, 3), "tables": (2, 3), "edge_list": (2, 3), "binary": (2, 1), "bulk_load": (2, 2)}
+    rejected = spark.read.parquet(f"{out_dir}/t_bulk/edges_rejected.parquet")
+    assert {tuple(r) for r in rejected.collect()} == set(rows[2:])
+
+
 def test_csv_quoting_and_line_ends(spark, out_dir):
     # invented club names with a comma and a quote, for the quoting rule
     nodes = spark.createDataFrame([(1, 'a,b'), (2, 'say "hi"'), (3, None)], "id long, club string")
