@@ -27,7 +27,6 @@ from graphloom.operators.csr import (
 )
 from graphloom.operators.joins import lookup_join
 from graphloom.operators.quality import parallel_pairs, quarantine, valid_edges
-from graphloom.session import new_run_dir
 from graphloom.sources.tables import read_table
 
 TEST_MODE_LIMIT = 50_000
@@ -180,14 +179,14 @@ def valid_follow_rows(spark: SparkSession, folder: str) -> DataFrame:
     return valid_edges(follows(spark, folder), acc, acc)
 
 
-def quarantine_invalid_follows(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_invalid_follows(spark: SparkSession, folder: str, csr_dir: str | None = None) -> DataFrame:
     """Every follows row the conversion drops, with the first reason, written
-    as ``social_quarantine_follows`` beside the CSR tables and read back."""
+    as ``social_quarantine_follows`` beside the CSR tables and read back.
+    Without ``csr_dir``, the folder of a stored CSR, the CSR is built first."""
     acc = accounts(spark, folder)
-    rows = quarantine(follows(spark, folder), acc, acc)
-    out_dir = out_dir or new_run_dir(spark, "quarantine") + "/social_csr"
-    path = f"{out_dir}/social_quarantine_follows.parquet"
-    rows.write.mode("errorifexists").parquet(path)
+    csr_dir = csr_dir or stored_follows_csr(spark, folder, follows(spark, folder))
+    path = f"{csr_dir}/social_quarantine_follows.parquet"
+    quarantine(follows(spark, folder), acc, acc).write.mode("errorifexists").parquet(path)
     fs.record_made(spark, path)
     return spark.read.parquet(path)
 

@@ -13,7 +13,7 @@ from graphloom import fs
 from graphloom.operators.csr import to_csr
 from graphloom.operators.decode import check_invariants, from_csr, verify_offsets
 from graphloom.operators.incremental import merge_edges
-from graphloom.plans import exports
+from graphloom.plans import exports, follows
 from graphloom.sinks import export as ex
 from graphloom.sinks.csr_writer import write_csr
 from graphloom.sources.csr_store import StoredCsr, read_csr, read_with_positions
@@ -123,6 +123,14 @@ def test_all_formats_set_rejected_rows_aside_unchanged(spark, out_dir):
     assert {tuple(r) for r in rejected.collect()} == set(rows[2:])
 
 
+def test_quarantine_stands_beside_a_readable_csr(spark, odd):
+    csr_dir = follows.stored_follows_csr(spark, odd, follows.follows(spark, odd))
+    dropped = follows.quarantine_invalid_follows(spark, odd, csr_dir).count()
+    assert "social_quarantine_follows.parquet" in fs.list_names(spark, csr_dir)
+    kept = read_csr(spark, csr_dir, "social").indices["follows"].count()
+    assert dropped > 0 and kept + dropped == follows.follows(spark, odd).count()
+
+
 def test_csv_quoting_and_line_ends(spark, out_dir):
     # invented club names with a comma and a quote, for the quoting rule
     nodes = spark.createDataFrame([(1, 'a,b'), (2, 'say "hi"'), (3, None)], "id long, club string")
