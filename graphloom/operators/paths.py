@@ -20,13 +20,13 @@ def distances_to(spark: SparkSession, arcs: DataFrame, n: int, goal: int, width:
     ``arcs`` holds (src, dst, length) with lengths of at least 0; of parallel
     arcs the shortest counts.  ``n`` is the number of nodes.
 
-    Distances are settled in buckets of ``width`` (the mean length of an arc
-    unless given), nearest first.  A round passes on the improved distances
+    Distances are settled in buckets of ``width`` (four mean arcs unless given:
+    narrow buckets take many rounds), nearest first.  A round passes on the improved distances
     of the nearest bucket only, so a node far away isn't visited again and
     again while shorter ways to it are still being found, and a round joins no
     more than the arcs that end in that bucket."""
     back = written(arcs.groupBy(F.col("dst").alias("src"), F.col("src").alias("dst")).agg(F.min("length").alias("length")))
-    width = width or back.agg(F.avg("length")).collect()[0][0] or 1.0
+    width = width or back.agg(4 * F.avg("length")).collect()[0][0] or 1.0
     hot = [] if is_broadcast(spark, n) else hot_keys(back, "src")
     bucket = F.floor(F.col("distance") / F.lit(width))
     reached = spark.createDataFrame([(goal, 0.0, True)], "node long, distance double, improved boolean")
