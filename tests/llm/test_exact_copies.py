@@ -61,3 +61,19 @@ def test_filters_merge_without_loss():
         keys, counts = merge_sorted(*zip(*stored))
         want = np.unique(np.concatenate(drawn), return_counts=True)
         assert (keys == want[0]).all() and (counts == want[1]).all()
+
+
+def test_unique_texts_are_not_shuffled(spark):
+    from graphloom.llm.exact_copies import texts_to_compare
+
+    texts = spark.createDataFrame([(1, "a"), (2, "b"), (1, "c")], "fingerprint long, text string")
+    suspects = spark.createDataFrame([(1,)], "fingerprint long")
+    spark.conf.set("graphloom.join.broadcastRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        compared = texts_to_compare(texts, suspects, [])
+        assert "SortMergeJoin" not in compared._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.text for r in compared.collect()) == ["a", "c"]
+    finally:
+        spark.conf.unset("graphloom.join.broadcastRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
