@@ -259,6 +259,19 @@ def binary_sections(
     return header, sections
 
 
+def _plain_files(parts: DataFrame, folder: str) -> list[str]:
+    """Write the bytes of each of ``parts`` (part, data) to a file of its own,
+    followed by a line feed; the files in part order."""
+    spark = spark_of(parts)
+    # a cast to string keeps all bytes as they are, and text files take them unchanged
+    parts.select("part", F.col("data").cast("string").alias("value")).write.partitionBy("part").option(
+        "lineSep", "\n").option("compression", "none").text(folder)
+    fs.record_made(spark, folder)
+    numbers = sorted(int(n.split("=")[1]) for n in fs.list_names(spark, folder) if n.startswith("part="))
+    return [f"{folder}/part={k}/{name}" for k in numbers
+            for name, _ in fs.list_files(spark, f"{folder}/part={k}") if name.startswith("part-")]
+
+
 def write_binary(
     nodes: DataFrame,
     edges: DataFrame,
@@ -270,9 +283,9 @@ def write_binary(
     """Write the binary graph file at ``path`` and its encoded parts beside
     it (``<path>.parts``, one Parquet table of (part, data) per section).
 
-    Encoding runs on the executors; the single file is then streamed
-    together in section and part order through the Hadoop client, one part
-    at a time, which the format (one file) makes sequential.
+    Encoding runs on the executors, which also write every part as a plain
+    file.  The file system client then joins these in section and part order,
+    which the format (one file) makes sequential; no part is collected.
     """
     spark = spark_of(nodes)
     header, sections = binary_sections(nodes, edges, directed, node_attributes, edge_attributes)
@@ -295,9 +308,10 @@ def write_binary(
             if kind == "bytes":
                 out.write(bytearray(fs.read_bytes(spark, f"{parts_root}/{name}.bin")))
                 continue
-            rows = spark.read.parquet(f"{parts_root}/{name}.parquet").orderBy("part")
-            for r in rows.toLocalIterator():
-                out.write(bytearray(r["data"]))
+            staging = f"{path}.{name}"
+            for part in _plain_files(spark.read.parquet(f"{parts_root}/{name}.parquet"), staging):
+                fs.copy_into(spark, part, out, without_last=1)
+            fs.remove_made(spark, staging)
     finally:
         out.close()
     fs.record_made(spark, path)

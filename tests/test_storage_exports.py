@@ -223,3 +223,22 @@ def test_a_stopped_merge_is_finished_once(spark, out_dir, monkeypatch, steps):
     merged = read_csr(spark, out_dir, "g")
     assert merged.metadata["n_edges"] == edges.where("source != target").count()
     assert {r.holds for r in check_invariants(spark, merged).collect()} == {True}
+
+
+@pytest.mark.parametrize("attributes", [["mark"]], ids=["attributed"])
+def test_binary_file_is_joined_without_fetching_its_parts(spark, out_dir, monkeypatch, attributes):
+    """Ids and marks, made up for the test, that hold line feeds, returns and
+    bytes that are no text."""
+    ids = [10, 13, 0x0A0D0A0D, 0xFFFEFDFC, 0x80C3000A]
+    nodes = spark.createDataFrame([(i, "\r\n") for i in ids], "id long, mark string").repartition(4)
+    edges = spark.createDataFrame([(a, b) for a in ids for b in ids if a != b], "source long, target long")
+
+    def refuse(frame, *args, **kwargs):
+        raise AssertionError("rows of the file came to the driver")
+
+    monkeypatch.setattr(type(nodes), "toLocalIterator", refuse)
+    info = ex.write_binary(nodes, edges, f"{out_dir}/bytes.bin", node_attributes=attributes)
+    data = open(info["path"].replace("file:", ""), "rb").read()
+    marks = u32(1) + text("mark") + text("\r\n") * len(ids) if attributes else b""
+    pairs = sorted((a, b) for a in ids for b in ids if a != b)
+    assert data[20:] == u32(*sorted(ids)) + marks + u32(*[v for p in pairs for v in p])
