@@ -225,7 +225,7 @@ def test_a_stopped_merge_is_finished_once(spark, out_dir, monkeypatch, steps):
     assert {r.holds for r in check_invariants(spark, merged).collect()} == {True}
 
 
-@pytest.mark.parametrize("attributes", [["mark"]], ids=["attributed"])
+@pytest.mark.parametrize("attributes", [[], ["mark"]], ids=["plain", "attributed"])
 def test_binary_file_is_joined_without_fetching_its_parts(spark, out_dir, monkeypatch, attributes):
     """Ids and marks, made up for the test, that hold line feeds, returns and
     bytes that are no text."""
