@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphloom.functions.ordering import aggregation_tasks
 from graphloom.operators.as_of import as_of_join
 from graphloom.sources.tables import read_table
 
@@ -25,7 +26,9 @@ def edge_volume_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
     ``level`` is the number of columns grouped by, which tells the subtotal
     of a type from its edges without a day.  Rows are counted once per source
-    first, so all levels together read far fewer rows than there are edges."""
+    first, so all levels together read far fewer rows than there are edges.
+    The number of tasks follows the size of the tables, so what one task has
+    to remember stays the same as they grow."""
     days = {"follows": "created_at", "lives_in": "since", "attended": "attended_at"}
     edges = None
     for kind, day in days.items():
@@ -33,8 +36,15 @@ def edge_volume_rollup(spark: SparkSession, folder: str) -> DataFrame:
         channel = F.col("channel") if "channel" in rows.columns and kind == "follows" else F.lit(None).cast("string")
         rows = rows.select(F.lit(kind).alias("edge_type"), F.to_date(day).alias("day"), channel.alias("channel"), "source")
         edges = rows if edges is None else edges.unionByName(rows)
-    per_source = edges.groupBy("edge_type", "day", "channel", "source").agg(F.count(F.lit(1)).alias("n"))
-    level = 3 - F.bit_count(F.grouping_id())
-    return per_source.rollup("edge_type", "day", "channel").agg(
-        level.cast("int").alias("level"), F.sum("n").alias("edges"), F.count_distinct("source").alias("sources")
-    ).select("level", "edge_type", "day", "channel", "edges", "sources")
+    tasks = aggregation_tasks(edges)
+    columns = ["edge_type", "day", "channel"]
+    per_source = edges.repartition(tasks, *columns, "source").groupBy(*columns, "source").agg(F.count(F.lit(1)).alias("n"))
+    levels = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("level"), *[(F.col(c) if i < k else F.lit(None).cast(edges.schema[c].dataType)).alias(c)
+                                            for i, c in enumerate(columns)])
+        for k in range(len(columns) + 1)]))
+    group = ["level", *columns]
+    counted = per_source.select(levels.alias("g"), "source", "n").select("g.*", "source", "n").repartition(
+        2 * tasks, *group, "source").groupBy(*group, "source").agg(F.sum("n").alias("n"))
+    return counted.groupBy(*group).agg(F.sum("n").alias("edges"), F.count("source").alias("sources")).select(
+        *group, "edges", "sources")
