@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.functions.columns import col, comparable
-from graphloom.operators.joins import lookup_join
+from graphloom.functions.ordering import aggregation_tasks
+from graphloom.operators.joins import lookup_hot_keys, lookup_join
 
 
 def _keyset(nodes: DataFrame, alias: str, flag: str) -> DataFrame:
@@ -33,8 +34,10 @@ def mark_endpoints(edges: DataFrame, src_nodes: DataFrame, dst_nodes: DataFrame)
     s_keys = _keyset(src_nodes, "__gl_sk", "__gl_s_ok")
     t_keys = _keyset(dst_nodes, "__gl_tk", "__gl_t_ok")
     e = edges.withColumn("__gl_sk", F.col("source")).withColumn("__gl_tk", F.col("target"))
-    e = lookup_join(e, "__gl_sk", s_keys, n_src, how="left")
-    e = lookup_join(e, "__gl_tk", t_keys, n_dst, how="left")
+    hot_sources, hot_targets = lookup_hot_keys(e, "__gl_sk", n_src), lookup_hot_keys(e, "__gl_tk", n_dst)
+    tasks = aggregation_tasks(edges)
+    e = lookup_join(e, "__gl_sk", s_keys, n_src, how="left", hot=hot_sources, tasks=tasks)
+    e = lookup_join(e, "__gl_tk", t_keys, n_dst, how="left", hot=hot_targets, tasks=tasks)
     return e.drop("__gl_sk", "__gl_tk")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from graphloom import fs
 from graphloom.functions.columns import col
+from graphloom.functions.ordering import aggregation_tasks
 from graphloom.model import NodeEncoding
 from graphloom.operators.csr import (
     build_indices,
@@ -231,7 +232,10 @@ def top_followed_accounts(spark: SparkSession, folder: str, k: int = 100) -> Dat
 def follows_growth_diff(spark: SparkSession, folder: str, cutoff: str = "2025-07-01 00:00:00") -> DataFrame:
     """Per ordered pair, valid rows before ``cutoff`` (by created_at) and in
     all, where they differ.  One aggregation over the valid rows."""
-    valid = valid_follow_rows(spark, folder)
+    rows = follows(spark, folder).select("source", "target", "created_at")
+    acc = accounts(spark, folder)
+    # a pair hardly repeats, so each task gets about as many rows however many there are
+    valid = valid_edges(rows, acc, acc).repartition(aggregation_tasks(rows), "source", "target")
     before = F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz")
     per_pair = valid.groupBy("source", "target").agg(
         F.count_if(before).cast("long").alias("rows_before"),
