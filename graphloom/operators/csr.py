@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from graphloom.functions.columns import col, comparable, is_integral, sort_keys, type_family
 from graphloom.functions.ordering import NotUniqueError, ordinal, prefix_sum
 from graphloom.model import CsrGraph, EdgeEncoding, NodeEncoding, PropertyGraph
-from graphloom.operators.joins import is_broadcast, lookup_join
+from graphloom.operators.joins import lookup_hot_keys, lookup_join
 from graphloom.session import broadcast_row_limit
 
 log = logging.getLogger(__name__)
@@ -138,13 +138,9 @@ def encode_edges(
         _join_key(F.col("original_node_id"), d_key_t, t_t).alias("__gl_tk"),
         F.col("csr_index").alias("csr_target"),
     )
-    joined = lookup_join(e, "__gl_sk", s_map, src.count)
-    spark = edges.sparkSession
-    if not is_broadcast(spark, src.count) and not is_broadcast(spark, dst.count):
-        # Both lookups shuffle: pin the first result so the second lookup's
-        # hot and cold branches read it instead of repeating the first.
-        joined = joined.checkpoint(eager=True)
-    joined = lookup_join(joined, "__gl_tk", d_map, dst.count)
+    hot_sources, hot_targets = lookup_hot_keys(e, "__gl_sk", src.count), lookup_hot_keys(e, "__gl_tk", dst.count)
+    joined = lookup_join(e, "__gl_sk", s_map, src.count, hot=hot_sources)
+    joined = lookup_join(joined, "__gl_tk", d_map, dst.count, hot=hot_targets)
     return joined.select("csr_source", "csr_target", *[col(p) for p in properties])
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from graphloom.functions.columns import col
 from graphloom.functions.ordering import owner_of_positions
-from graphloom.operators.joins import lookup_join
+from graphloom.operators.joins import is_broadcast, lookup_hot_keys, lookup_join
+from graphloom.session import written
 from graphloom.sources.csr_store import StoredCsr
 
 
@@ -38,8 +39,13 @@ def decode_edges(
     """(source, target, <properties>) with original keys."""
     s = src_mapping.select(F.col("csr_index").alias("csr_source"), F.col("original_node_id").alias("source"))
     t = dst_mapping.select(F.col("csr_index").alias("target"), F.col("original_node_id").alias("__gl_tkey"))
-    out = lookup_join(dense, "csr_source", s, src_rows)
-    out = lookup_join(out, "target", t, dst_rows)
+    spark = dense.sparkSession
+    if not is_broadcast(spark, src_rows) or not is_broadcast(spark, dst_rows):
+        # a shuffled lookup reads its rows several times, which would expand them anew each time
+        dense = written(dense)
+    hot_sources, hot_targets = lookup_hot_keys(dense, "csr_source", src_rows), lookup_hot_keys(dense, "target", dst_rows)
+    out = lookup_join(dense, "csr_source", s, src_rows, hot=hot_sources)
+    out = lookup_join(out, "target", t, dst_rows, hot=hot_targets)
     return out.select("source", F.col("__gl_tkey").alias("target"), *[col(p) for p in properties])
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from graphloom import fs
 from graphloom.functions.columns import col
-from graphloom.operators.joins import lookup_join
+from graphloom.operators.joins import lookup_hot_keys, lookup_join
 from graphloom.sinks.swap import finish_swaps, new_staging, publish, refuse_foreign
 
 U32_MAX = (1 << 32) - 1
@@ -393,8 +393,9 @@ def write_bulk_load(nodes: DataFrame, edges: DataFrame, folder: str, node_table:
     marked = edges.withColumn("__gl_sk", F.col("source").cast("long")).withColumn(
         "__gl_tk", F.col("target").cast("long")
     )
-    marked = lookup_join(marked, "__gl_sk", keys, n_nodes, how="left")
-    marked = lookup_join(marked, "__gl_tk", tkeys, n_nodes, how="left")
+    hot_sources, hot_targets = (lookup_hot_keys(marked, end, n_nodes) for end in ("__gl_sk", "__gl_tk"))
+    marked = lookup_join(marked, "__gl_sk", keys, n_nodes, how="left", hot=hot_sources)
+    marked = lookup_join(marked, "__gl_tk", tkeys, n_nodes, how="left", hot=hot_targets)
     ok = F.col("__gl_s_ok").isNotNull() & F.col("__gl_t_ok").isNotNull()
     rels = marked.where(ok).select(F.col("source").cast("long").alias("from"),
                                    F.col("target").cast("long").alias("to"))

@@ -9,7 +9,11 @@ from collections import Counter
 import pytest
 
 from graphloom.functions import ordering
-from graphloom.plans.follows import follows_growth_diff
+from graphloom.operators import joins
+from graphloom.operators.decode import from_csr
+from graphloom.plans import exports
+from graphloom.plans.follows import follows, follows_growth_diff, stored_follows_csr
+from graphloom.sources.csr_store import read_csr
 
 
 @pytest.fixture
@@ -37,3 +41,18 @@ def test_growth_is_worked_out_in_more_tasks_as_follows_grow(spark, tables, monke
     plan = diff._jdf.queryExecution().optimizedPlan().toString()
     tasks = [int(line.rsplit(", ", 1)[1]) for line in plan.splitlines() if "RepartitionByExpression" in line]
     assert len(tasks) > 2 and min(tasks) > 8  # both lookups and the grouping
+
+
+def test_frequent_keys_are_counted_before_any_join(spark, tables, monkeypatch):
+    folder, rows = tables
+    seen = []
+    count = joins.hot_keys
+    monkeypatch.setattr(joins, "hot_keys", lambda df, *a: seen.append(df) or count(df, *a))
+    got = {r.output: r.rows for r in exports.write_bulk_load(spark, folder).collect()}
+    assert got == {"nodes": 40, "edges": 300, "rejected_edges": 5}
+    assert len(seen) == 2
+    store = read_csr(spark, stored_follows_csr(spark, folder, follows(spark, folder)), "social")
+    rebuilt = Counter(tuple(r) for r in from_csr(spark, store)["follows"].collect())
+    assert rebuilt == Counter(r for r in rows if None not in r and 99 not in r and r[0] != r[1])
+    assert len(seen) == 6
+    assert not any("Join" in df._jdf.queryExecution().optimizedPlan().toString() for df in seen)
