@@ -1,15 +1,15 @@
 """What nodes reach in two steps, and triangles: products of a graph with itself.
 
 The product of an adjacency matrix with itself has an entry for every path of
-two arcs.  It is worked out in blocks, one per row and range of columns.  A
-node's targets travel as one list per range to everyone who links to the node,
-so a path costs four bytes and never a row of its own.  A block adds up its
-lists as they stream in and holds one number per distinct target.
+two arcs.  It is worked out for groups of nodes.  A node's targets travel as one
+list to every group with a link to it, and only once to each, however many nodes
+of the group link there.  Paths are first followed where a group has come
+together, so none of them is ever moved.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.functions.ordering import bucket_of
-from graphloom.operators.joins import hot_keys, lookup_join
+from graphloom.operators.joins import lookup_join
 
 #: Node ids per range of columns.
 RANGE = 1 << 22
-#: Targets that a block gathers before it adds them up.
+#: Targets that are gathered before they are added up.
 GATHERED = 1 << 20
-#: Tasks that share the paths through one frequent node.
-SPREAD = 64
+#: Arcs that begin in one group of nodes.
+GROUP_ARCS = 1 << 19
 
-#: Turns a block (node, targets, paths to each, whether an arc leads there) into rows.
-ReadBlock = Callable[[int, np.ndarray, np.ndarray, np.ndarray], list[tuple]]
+#: Turns a node, its targets and the targets of each of these into columns.
+ReadNode = Callable[[int, np.ndarray, list[np.ndarray]], list[np.ndarray]]
 
 
 def target_lists(arcs: DataFrame) -> DataFrame:
@@ -36,18 +36,15 @@ def target_lists(arcs: DataFrame) -> DataFrame:
         F.collect_list((F.col("dst") % RANGE).cast("int")).alias("targets"))
 
 
-def spread_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner join in which rows of ``left`` with a frequent key are dealt over
-    ``SPREAD`` tasks, each with a copy of that key's rows of ``right``."""
-    hot = hot_keys(left, key)
-    if not hot:
-        return left.join(right, key)
-    others = [c for c in left.columns if c != key]
-    is_hot = F.col(key).isin(hot)
-    dealt = left.withColumn("__gl_salt", F.when(is_hot, F.pmod(F.hash(*others), F.lit(SPREAD))).otherwise(0))
-    copied = right.withColumn("__gl_salt", F.explode(F.when(
-        is_hot, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))))
-    return dealt.join(copied, [key, "__gl_salt"]).drop("__gl_salt")
+def in_groups(arcs: DataFrame, groups: int) -> DataFrame:
+    """(group, src, dst): ``arcs`` with the group of the node they begin at."""
+    return arcs.select(F.pmod(F.hash("src"), F.lit(groups)).alias("group"), "src", "dst")
+
+
+def lists_for_groups(dealt: DataFrame) -> DataFrame:
+    """(src, reader, range, targets): the targets of each node for every group
+    with an arc to it, its reader."""
+    return dealt.select(F.col("dst").alias("src"), F.col("group").alias("reader")).distinct().join(target_lists(dealt), "src")
 
 
 def add_up(targets: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -56,80 +53,73 @@ def add_up(targets: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndar
     return together, np.bincount(place, np.concatenate(counts), len(together)).astype(np.int64)
 
 
-def two_steps(arcs: DataFrame, read: ReadBlock, schema: str) -> DataFrame:
-    """Apply ``read`` to every block of the paths of two arcs and of the arcs.
-
-    ``arcs`` (src, dst) holds dense ids, each pair once.  Blocks without a path
-    but with arcs are read too."""
-    lists = target_lists(arcs)
-    through = spread_join(arcs.select("src", F.col("dst").alias("via")), lists.withColumnRenamed("src", "via"), "via")
-    rows = through.select("src", "range", "targets", F.lit(False).alias("direct")).unionByName(
-        lists.withColumn("direct", F.lit(True)))
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, targets, counts, arcs_to, gathered = None, [], [], [], 0
-        types = None
-
-        def result() -> list[tuple]:
-            direct = np.concatenate(arcs_to) if arcs_to else np.zeros(0, np.int64)
-            found, paths = add_up([*targets, direct], [*counts, np.zeros(len(direct))])
-            return read(current[0], found + current[1] * RANGE, paths, np.isin(found, direct))
-
-        for batch in batches:
-            out = []
-            lists_of = batch.column(2)
-            ends, values = lists_of.offsets.to_numpy(), lists_of.values.to_numpy().astype(np.int64)
-            for i, (src, number, direct) in enumerate(zip(*[batch.column(c).to_pylist() for c in (0, 1, 3)])):
-                if (src, number) != current:
-                    if current:
-                        out += result()
-                    current, targets, counts, arcs_to, gathered = (src, number), [], [], [], 0
-                part = values[ends[i] : ends[i + 1]]
-                if direct:
-                    arcs_to.append(part)
-                    continue
-                targets.append(part)
-                counts.append(np.ones(len(part)))
-                gathered += len(part)
-                if gathered > GATHERED:
-                    merged, paths = add_up(targets, counts)
-                    targets, counts, gathered = [merged], [paths], 0
-            yield as_rows(out)
-        if current:
-            yield as_rows(result())
+def paths_to(direct: np.ndarray, lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct nodes at the end of one or two arcs, the number of paths of two
+    arcs to each, and whether an arc leads there."""
+    targets, counts, gathered = [direct], [np.zeros(len(direct))], 0
+    for part in lists:
+        targets.append(part)
+        counts.append(np.ones(len(part)))
+        gathered += len(part)
+        if gathered > GATHERED:
+            merged, paths = add_up(targets, counts)
+            targets, counts, gathered = [merged], [paths], 0
+    found, paths = add_up(targets, counts)
+    return found, paths, np.isin(found, direct)
 
-    names = [field.split()[0] for field in schema.split(", ")]
 
-    def as_rows(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * len(names))], names=names)
+def two_steps(arcs: DataFrame, read: ReadNode, schema: str) -> DataFrame:
+    """Apply ``read`` to every node with arcs.
+
+    ``arcs`` (src, dst) holds dense ids, each pair once.  ``schema`` names the
+    columns that ``read`` returns, all of them long."""
+    dealt = in_groups(arcs, max(1, -(-arcs.count() // GROUP_ARCS)))
+    names = [field.split()[0] for field in schema.split(", ")]
 
-    return rows.repartition("src", "range").sortWithinPartitions("src", "range").mapInArrow(blocks, schema)
+    def follow(links: pa.Table, lists: pa.Table) -> pa.Table:
+        by_via: dict[int, np.ndarray] = {}
+        for batch in lists.select(["src", "range", "targets"]).to_batches():
+            ends, values = batch.column(2).offsets.to_numpy(), batch.column(2).values.to_numpy()
+            for i, (via, number) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+                part = values[ends[i] : ends[i + 1]] + np.int64(number * RANGE)
+                by_via[via] = np.concatenate([by_via[via], part]) if via in by_via else part
+        src, dst = (links.column(c).to_numpy() for c in ("src", "dst"))
+        none = np.zeros(0, np.int64)
+        order = np.argsort(src, kind="stable")
+        src, dst = src[order], dst[order]
+        starts = np.flatnonzero(np.diff(src, prepend=-1))
+        out = [read(int(src[a]), dst[a:b], [by_via.get(via, none) for via in dst[a:b].tolist()])
+               for a, b in zip(starts, [*starts[1:], len(src)])]
+        columns = [np.concatenate(c) for c in zip(*out)] if out else [none] * len(names)
+        return pa.table([pa.array(c, pa.int64()) for c in columns], names=names)
+
+    return dealt.groupBy("group").cogroup(lists_for_groups(dealt).groupBy("reader")).applyInArrow(follow, schema)
 
 
 def reach(arcs: DataFrame) -> DataFrame:
     """(node, one_hop, within_two_hops): how many other nodes each node with
     arcs reaches by one arc, and by one or two."""
 
-    def count(node: int, targets: np.ndarray, paths: np.ndarray, direct: np.ndarray) -> list[tuple]:
-        return [(node, int(direct.sum()), int((targets != node).sum()))]
+    def count(node: int, direct: np.ndarray, lists: list[np.ndarray]) -> list[np.ndarray]:
+        found, _, _ = paths_to(direct, lists)
+        return [np.array([n]) for n in (node, len(direct), (found != node).sum())]
 
-    return two_steps(arcs, count, "node long, one_hop long, within_two_hops long").groupBy("node").agg(
-        F.sum("one_hop").alias("one_hop"), F.sum("within_two_hops").alias("within_two_hops"))
+    return two_steps(arcs, count, "node long, one_hop long, within_two_hops long")
 
 
 def suggestions(arcs: DataFrame, k: int) -> DataFrame:
     """(node, target, shared): for each node up to ``k`` targets of two arcs
     that no arc leads to, by most paths, then smallest id; in no order."""
 
-    def best(node: int, targets: np.ndarray, paths: np.ndarray, direct: np.ndarray) -> list[tuple]:
-        new = np.flatnonzero(~direct & (targets != node))
+    def best(node: int, direct: np.ndarray, lists: list[np.ndarray]) -> list[np.ndarray]:
+        targets, paths, linked = paths_to(direct, lists)
+        new = np.flatnonzero(~linked & (targets != node))
         if len(new) > k:
             least = np.partition(paths[new], len(new) - k)[len(new) - k]
             more, same = new[paths[new] > least], new[paths[new] == least]
             new = np.concatenate([more, same[: k - len(more)]])
-        return [(node, t, p) for t, p in zip(targets[new].tolist(), paths[new].tolist())]
+        return [np.full(len(new), node), targets[new], paths[new]]
 
-    # a node has at most k rows per range of ids
     return two_steps(arcs, best, "node long, target long, shared long")
 
 

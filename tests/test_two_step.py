@@ -13,6 +13,7 @@ from graphloom.operators.strong_components import strong_components
 def test_blocks_of_a_graph_with_a_hub(spark, monkeypatch):
     monkeypatch.setattr(two_step, "RANGE", 64)  # several blocks per node
     monkeypatch.setattr(two_step, "GATHERED", 100)  # added up in several goes
+    monkeypatch.setattr(two_step, "GROUP_ARCS", 500)  # several groups of nodes
     rng = random.Random(1)
     arcs = {(rng.randrange(300), rng.randrange(300)) for _ in range(1500)}
     arcs |= {(i, 7) for i in range(300)} | {(7, i) for i in range(0, 300, 2)}
@@ -53,3 +54,11 @@ def test_strong_components_of_rings_and_chains(spark):
         groups.setdefault(r.component, set()).add(r.node)
     want = [set(range(10)), set(range(10, 30)) | set(range(40, 50)), set(range(30, 40)), {112, 113}]
     assert sorted(map(sorted, (g for g in groups.values() if len(g) > 1))) == sorted(map(sorted, want))
+
+
+def test_lists_travel_once_to_each_group(spark):
+    followers = [(i, 1000) for i in range(1000)]
+    followed = [(1000, i) for i in range(2000, 2500)]
+    arcs = spark.createDataFrame(followers + followed, "src long, dst long").checkpoint()
+    lists = two_step.lists_for_groups(two_step.in_groups(arcs, 4)).collect()
+    assert sorted((r.reader, r.src, len(r.targets)) for r in lists) == [(g, 1000, 500) for g in range(4)]
