@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.functions.ordering import bucket_of
-from graphloom.operators.joins import lookup_join
+from graphloom.operators.joins import lookup_hot_keys, lookup_join
 
 #: Node ids per range of columns.
 RANGE = 1 << 22
@@ -53,6 +53,14 @@ def add_up(targets: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndar
     return together, np.bincount(place, np.concatenate(counts), len(together)).astype(np.int64)
 
 
+def portions(lists: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Where to cut ``lists`` so that each portion holds about ``GATHERED``
+    values, or a single list."""
+    number = np.cumsum([len(part) for part in lists]) // GATHERED
+    cuts = np.flatnonzero(np.diff(number, prepend=-1)).tolist()
+    return list(zip(cuts, [*cuts[1:], len(lists)]))
+
+
 def paths_to(direct: np.ndarray, lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct nodes at the end of one or two arcs, the number of paths of two
     arcs to each, and whether an arc leads there."""
@@ -133,14 +141,24 @@ def triangles(links: DataFrame) -> DataFrame:
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("degree")).checkpoint()
     n = degrees.count()
     ranked = links.where("src < dst")
+    hot = {end: lookup_hot_keys(ranked, end, n) for end in ("src", "dst")}
     for end in ("src", "dst"):
-        ranked = lookup_join(ranked, end, degrees.select(F.col("node").alias(end), F.struct("degree", "node").alias(f"{end}_rank")), n)
+        ranks = degrees.select(F.col("node").alias(end), F.struct("degree", "node").alias(f"{end}_rank"))
+        ranked = lookup_join(ranked, end, ranks, n, hot=hot[end])
     low, high = F.least("src_rank", "dst_rank"), F.greatest("src_rank", "dst_rank")
-    upward = ranked.select(low["node"].alias("low"), high["node"].alias("high")).checkpoint()
-    above = upward.groupBy("low").agg(F.collect_list("high").alias("above"))
-    pairs = upward.join(above, "low")
-    closing = above.select(F.col("low").alias("high"), F.col("above").alias("above_high"))
-    found = lookup_join(pairs, "high", closing, n).select(
-        "low", "high", F.explode(F.array_intersect("above", "above_high")).alias("top"))
-    return found.select(F.explode(F.array("low", "high", "top")).alias("node")).groupBy("node").agg(
-        F.count(F.lit(1)).alias("triangles"))
+    upward = ranked.select(low["node"].alias("src"), high["node"].alias("dst")).checkpoint()
+
+    def corners(node: int, above: np.ndarray, lists: list[np.ndarray]) -> list[np.ndarray]:
+        found, counts, closed = [], [], 0
+        for begin, end in portions(lists):
+            # whatever lies above one of ``above`` and is among them closes a triangle
+            tops, sizes = np.concatenate(lists[begin:end]), [len(part) for part in lists[begin:end]]
+            closing = np.isin(tops, above)
+            both, times = np.unique([tops[closing], np.repeat(above[begin:end], sizes)[closing]], return_counts=True)
+            found.append(both)
+            counts.append(times)
+            closed += closing.sum()
+        return [np.concatenate([*found, [node]]), np.concatenate([*counts, [closed]])]
+
+    return two_steps(upward, corners, "node long, triangles long").groupBy("node").agg(
+        F.sum("triangles").alias("triangles")).where("triangles > 0")
