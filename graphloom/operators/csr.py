@@ -19,7 +19,7 @@ from graphloom.functions.columns import col, comparable, is_integral, sort_keys,
 from graphloom.functions.ordering import NotUniqueError, ordinal, prefix_sum
 from graphloom.model import CsrGraph, EdgeEncoding, NodeEncoding, PropertyGraph
 from graphloom.operators.joins import lookup_hot_keys, lookup_join
-from graphloom.session import broadcast_row_limit
+from graphloom.session import broadcast_row_limit, written
 
 log = logging.getLogger(__name__)
 
@@ -289,9 +289,10 @@ def to_csr(
         if not directed:
             encoded = symmetrize(encoded, props)
         if encodings[f].count > broadcast_row_limit(spark) or encodings[t].count > broadcast_row_limit(spark):
-            # Shuffle joins fed these entries: pin them once, so that the row
-            # pointers and the sorted column array do not repeat the joins.
-            encoded = encoded.checkpoint(eager=True)
+            # Shuffle joins fed these entries: write them once, so that the row
+            # pointers and the sorted column array do not repeat the joins.  A
+            # table takes a fraction of the space of a checkpoint.
+            encoded = written(encoded)
         indptr, count = build_indptr(spark, encoded, encodings[f].count)
         edges_out[etype] = EdgeEncoding(
             entries=encoded,

@@ -10,9 +10,11 @@ import pytest
 
 from graphloom.functions import ordering
 from graphloom.operators import joins
+from graphloom.operators.csr import to_csr
 from graphloom.operators.decode import from_csr
 from graphloom.plans import exports
 from graphloom.plans.follows import follows, follows_growth_diff, stored_follows_csr
+from graphloom.plans.social import account_graph
 from graphloom.sources.csr_store import read_csr
 
 
@@ -56,3 +58,10 @@ def test_frequent_keys_are_counted_before_any_join(spark, tables, monkeypatch):
     assert rebuilt == Counter(r for r in rows if None not in r and 99 not in r and r[0] != r[1])
     assert len(seen) == 6
     assert not any("Join" in df._jdf.queryExecution().optimizedPlan().toString() for df in seen)
+
+
+def test_encoded_edges_are_kept_as_a_table(spark, tables):
+    folder, rows = tables
+    entries = to_csr(account_graph(spark, folder), directed=True).edges["follows"].entries
+    assert entries.inputFiles()  # a checkpoint has none
+    assert entries.count() == sum(None not in r and 99 not in r and r[0] != r[1] for r in rows)
