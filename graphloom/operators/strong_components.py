@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.operators.joins import lookup_join
+from graphloom.operators.joins import lookup_hot_keys, lookup_join
 from graphloom.session import written
 
 
@@ -26,12 +26,14 @@ def highest_labels(arcs: DataFrame, seed: int) -> DataFrame:
     nodes = arcs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     labels = written(nodes.withColumn("label", F.struct(F.xxhash64(F.lit(seed), "node").alias("draw"), F.col("node").alias("owner"))))
     n = labels.count()
+    hot = lookup_hot_keys(arcs, "src", n)
     moved = True
     while moved:
-        offered = lookup_join(arcs, "src", labels.select(F.col("node").alias("src"), "label"), n).groupBy(
+        offered = lookup_join(arcs, "src", labels.select(F.col("node").alias("src"), "label"), n, hot=hot).groupBy(
             F.col("dst").alias("node")).agg(F.max("label").alias("offer"))
-        nearer = labels.join(offered, "node", "left").select(
-            "node", F.col("label").alias("old"), F.greatest("label", F.coalesce("offer", "label")).alias("label"))
+        # written, since the next lookup reads it on both sides
+        nearer = written(labels.join(offered, "node", "left").select(
+            "node", F.col("label").alias("old"), F.greatest("label", F.coalesce("offer", "label")).alias("label")))
         owners = nearer.select(F.col("node").alias("owner"), F.col("label").alias("farther"))
         labels = written(lookup_join(nearer.withColumn("owner", F.col("label.owner")), "owner", owners, n).select(
             "node", F.greatest("label", "farther").alias("label"), "old"))
@@ -58,9 +60,10 @@ def strong_components(arcs: DataFrame) -> DataFrame:
         seed += 1
         colours = highest_labels(arcs, seed)
         n = colours.count()
-        inside = arcs
+        inside, hot = arcs, {end: lookup_hot_keys(arcs, end, n) for end in ("src", "dst")}
         for end in ("src", "dst"):
-            inside = lookup_join(inside, end, colours.select(F.col("node").alias(end), F.col("label.owner").alias(f"{end}_colour")), n)
+            colour = colours.select(F.col("node").alias(end), F.col("label.owner").alias(f"{end}_colour"))
+            inside = lookup_join(inside, end, colour, n, hot=hot[end])
         inside = written(inside.where("src_colour = dst_colour").select("src", "dst"))
         # the owner has the highest label of its colour, so who reaches it takes that label backwards
         back = highest_labels(inside.select(F.col("dst").alias("src"), F.col("src").alias("dst")), seed)

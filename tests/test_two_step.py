@@ -6,8 +6,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
-from graphloom.operators import two_step
-from graphloom.operators.strong_components import strong_components
+from graphloom.operators import joins, two_step
+from graphloom.operators.strong_components import highest_labels, strong_components
 
 
 def test_blocks_of_a_graph_with_a_hub(spark, monkeypatch):
@@ -62,3 +62,17 @@ def test_lists_travel_once_to_each_group(spark):
     arcs = spark.createDataFrame(followers + followed, "src long, dst long").checkpoint()
     lists = two_step.lists_for_groups(two_step.in_groups(arcs, 4)).collect()
     assert sorted((r.reader, r.src, len(r.targets)) for r in lists) == [(g, 1000, 500) for g in range(4)]
+
+
+def test_labels_travel_without_counting_frequent_keys_again(spark, monkeypatch):
+    spark.conf.set("graphloom.join.broadcastRows", "0")
+    seen = []
+    count = joins.hot_keys
+    monkeypatch.setattr(joins, "hot_keys", lambda df, key, *a: seen.append((key, df)) or count(df, key, *a))
+    ring = spark.createDataFrame([(i, (i + 1) % 12) for i in range(12)], "src long, dst long").checkpoint()
+    try:
+        assert len({r.label for r in highest_labels(ring, 1).collect()}) == 1
+    finally:
+        spark.conf.unset("graphloom.join.broadcastRows")
+    assert [key for key, _ in seen].count("src") == 1
+    assert not any("Join" in df._jdf.queryExecution().optimizedPlan().toString() for _, df in seen)
